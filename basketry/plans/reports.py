@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import basket, cleaning, cohorts, metrics, quality, rfm, trends
-from basketry.sources.tables import read_products, read_table_lines
+from basketry.plans import jobs
+from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_products, read_table_lines, table_path
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,3 +266,40 @@ def customer_cross_sell_candidates(spark: SparkSession, tables_dir: str) -> Data
     sales = clean_lines(spark, tables_dir)
     rules = basket.cross_sell_recommendations(sales)
     return basket.customer_cross_sell_candidates(sales, rules)
+
+
+# Jobs that write tables. Output goes to a stable folder per job and source
+# under the session's shared `spark.checkpoint.dir`, replaced on every run.
+
+
+def build_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = output_path(spark, "clean_sales", tables_dir)
+    return jobs.build_clean_table(raw_lines(spark, tables_dir), target)
+
+
+def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = output_path(spark, "customer_segments", tables_dir)
+    return jobs.write_segments(clean_lines(spark, tables_dir), target)
+
+
+def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = output_path(spark, "validated_lines", tables_dir)
+    return jobs.quarantine_invalid_lines(
+        raw_lines(spark, tables_dir), read_products(spark, tables_dir), f"{base}/valid", f"{base}/rejected"
+    )
+
+
+def ingest_shop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = output_path(spark, "raw_lines", tables_dir)
+    return jobs.ingest_lines(spark, table_path(tables_dir, LINES), target)
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.publish_reports(raw_lines(spark, tables_dir), output_path(spark, "reports", tables_dir))
+
+
+def incremental_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = output_path(spark, "incremental_clean_sales", tables_dir)
+    layout = jobs.CleanTableLayout(survivors=f"{base}/survivors", clean=f"{base}/clean")
+    jobs.start_incremental(raw_lines(spark, tables_dir), layout)
+    return jobs.apply_delivery(read_table_lines(spark, tables_dir, LINE_UPDATES), layout)
