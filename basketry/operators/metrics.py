@@ -83,36 +83,46 @@ def sales_kpi_report(sales: DataFrame) -> DataFrame:
     repeat purchase rate and average days between purchases.
 
     Purchase frequency is truncated to a whole number, as the shop reports it,
-    with the exact ratio beside it. Divisions by zero give NULL.
+    with the exact ratio beside it. Divisions by zero give NULL. Every measure
+    is derived from one table of purchases, so the lines are shuffled once.
     """
-    revenue = sales.agg(F.sum("amount").alias("total_revenue"))
-    pairs = (
-        sales.filter(F.col("transaction_no").isNotNull())
-        .select("customer_no", "transaction_no")
-        .distinct()
+    purchases = (
+        sales.groupBy("customer_no", "transaction_no", "transaction_date")
+        .agg(F.sum("amount").alias("_amount"))
+        .checkpoint()
     )
-    transactions = pairs.select("transaction_no").distinct().agg(F.count(F.lit(1))).scalar()
-    per_customer = pairs.filter(F.col("customer_no").isNotNull()).groupBy("customer_no").agg(
-        F.count(F.lit(1)).alias("_n")
+    totals = purchases.agg(
+        F.sum("_amount").alias("total_revenue"),
+        F.countDistinct("transaction_no").alias("_transactions"),
+        F.countDistinct("customer_no").alias("_customers"),
     )
-    customers = (
-        sales.filter(F.col("customer_no").isNotNull())
-        .select("customer_no")
-        .distinct()
-        .agg(F.count(F.lit(1)))
-        .scalar()
+    per_customer = purchases.groupBy("customer_no").agg(
+        F.countDistinct("transaction_no").alias("_numbers"),
+        F.count(F.lit(1)).alias("_purchases"),
+        F.min("transaction_date").alias("_first"),
+        F.max("transaction_date").alias("_last"),
+    )
+    rhythm = per_customer.agg(
+        F.count_if(F.col("customer_no").isNotNull() & (F.col("_numbers") > 1)).alias("_repeaters"),
+        F.avg(
+            F.when(
+                F.col("_purchases") >= 2,
+                F.datediff("_last", "_first").cast("double") / (F.col("_purchases") - 1).cast("double"),
+            )
+        ).alias("_mean_days"),
     )
-    repeaters = per_customer.agg(F.count_if(F.col("_n") > 1)).scalar()
-    mean_days = customer_purchase_intervals(sales).agg(F.avg("average_purchase_rate")).scalar()
-    return revenue.select(
+    repeaters = rhythm.select("_repeaters").scalar()
+    mean_days = rhythm.select("_mean_days").scalar()
+    t, c = F.col("_transactions"), F.col("_customers")
+    return totals.select(
         "total_revenue",
-        transactions.alias("total_transactions"),
-        customers.alias("total_customers"),
-        ratio("total_revenue", transactions).alias("average_order_value"),
-        F.floor(F.try_divide(transactions, customers)).cast("long").alias("purchase_frequency"),
-        ratio(transactions, customers).alias("purchase_frequency_exact"),
+        t.alias("total_transactions"),
+        c.alias("total_customers"),
+        ratio("total_revenue", t).alias("average_order_value"),
+        F.floor(F.try_divide(t, c)).cast("long").alias("purchase_frequency"),
+        ratio(t, c).alias("purchase_frequency_exact"),
         repeaters.alias("repeat_customers"),
-        ratio(repeaters, customers).alias("repeat_purchase_rate"),
-        percent_text(repeaters, customers).alias("repeat_purchase_rate_text"),
+        ratio(repeaters, c).alias("repeat_purchase_rate"),
+        percent_text(repeaters, c).alias("repeat_purchase_rate_text"),
         mean_days.alias("average_days_between_purchases"),
     )

@@ -51,7 +51,7 @@ def rfm_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     """
     purchases = transaction_totals(sales)
     reference = (
-        F.lit(as_of).cast("date") if as_of is not None else sales.agg(F.max("transaction_date")).scalar()
+        F.lit(as_of).cast("date") if as_of is not None else purchases.agg(F.max("transaction_date")).scalar()
     )
     per_customer = purchases.groupBy("customer_no").agg(
         F.max("transaction_date").alias("last_active_date"),
@@ -70,7 +70,13 @@ def rfm_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
 def rfm_percent_ranks(metrics: DataFrame) -> DataFrame:
     """Exact ascending percent rank of frequency and monetary over all customers:
     customers with a strictly smaller value over (customers - 1), NULL smallest,
-    ties equal, 0 for a single customer."""
+    ties equal, 0 for a single customer.
+
+    The metrics are checkpointed first (one row per customer, far fewer than
+    lines): the ranking reads them several times, and this keeps the line
+    pipeline from running again for each read.
+    """
+    metrics = metrics.checkpoint()
     customers = metrics.agg(F.count(F.lit(1))).scalar()
     ranked = count_before(metrics, "frequency", "_f_below")
     ranked = count_before(ranked, "monetary", "_m_below")

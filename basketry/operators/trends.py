@@ -33,14 +33,13 @@ def monthly_sales_trend(sales: DataFrame) -> DataFrame:
     """Revenue per month with change from the previous month with sales and a dense
     revenue rank, sorted by month. Empty months have no row and are not filled."""
     months = sales.groupBy("year_month").agg(F.sum("amount").alias("revenue"))
-    by_month = Window.orderBy("year_month")
-    previous = F.lag("revenue").over(by_month)
-    change = F.col("revenue") - previous
-    return months.select(
+    with_previous = months.withColumn("_previous", F.lag("revenue").over(Window.orderBy("year_month")))
+    change = F.col("revenue") - F.col("_previous")
+    return with_previous.select(
         "year_month",
         "revenue",
-        ratio(change, previous).alias("revenue_change"),
-        percent_text(change, previous, scale=2).alias("revenue_change_text"),
+        ratio(change, "_previous").alias("revenue_change"),
+        percent_text(change, "_previous", scale=2).alias("revenue_change_text"),
         F.dense_rank().over(Window.orderBy(F.col("revenue").desc_nulls_last())).alias("revenue_rank"),
     ).orderBy("year_month")
 

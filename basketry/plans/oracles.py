@@ -532,3 +532,52 @@ SELECT o.customer_no, r.consequent AS product_no, max(r.confidence) AS best_conf
 FROM bought o JOIN cross_sell r ON o.product_no = r.antecedent
 WHERE NOT EXISTS (SELECT 1 FROM bought x WHERE x.customer_no = o.customer_no AND x.product_no = r.consequent)
 GROUP BY 1, 2"""
+
+BUILD_CLEAN_SALES_SQL = _with(CLEAN_SALES_CTE) + "SELECT * FROM clean"
+
+INGEST_SHOP_LINES_SQL = f"SELECT {RAW} FROM shop_lines"
+
+QUARANTINE_INVALID_LINES_SQL = f"""
+SELECT {RAW}, CASE
+    WHEN transaction_no IS NULL THEN 'null_transaction_no'
+    WHEN transaction_date IS NULL THEN 'null_transaction_date'
+    WHEN product_no IS NULL THEN 'null_product_no'
+    WHEN product_name IS NULL THEN 'null_product_name'
+    WHEN price IS NULL THEN 'null_price'
+    WHEN quantity IS NULL THEN 'null_quantity'
+    WHEN customer_no IS NULL THEN 'null_customer_no'
+    WHEN country IS NULL THEN 'null_country'
+    WHEN customer_no = '0' THEN 'placeholder_customer'
+    ELSE 'unknown_product'
+  END AS reason
+FROM shop_lines
+WHERE transaction_no IS NULL OR transaction_date IS NULL OR product_no IS NULL OR product_name IS NULL
+   OR price IS NULL OR quantity IS NULL OR customer_no IS NULL OR country IS NULL OR customer_no = '0'
+   OR product_no NOT IN (SELECT product_no FROM product_list)"""
+
+# Clean sales over both deliveries together.
+INCREMENTAL_CLEAN_UPSERT_SQL = _with(
+    CLEAN_SALES_CTE.replace(
+        "FROM shop_lines WHERE quantity > 0",
+        f"FROM (SELECT {RAW} FROM shop_lines UNION ALL SELECT {RAW} FROM shop_line_updates) WHERE quantity > 0",
+    )
+) + "SELECT * FROM clean"
+
+STREAMING_CLEAN_SALES_SQL = BUILD_CLEAN_SALES_SQL
+
+STREAMING_UPDATES_MERGE_SQL = INCREMENTAL_CLEAN_UPSERT_SQL
+
+STREAMING_CANCELLATION_FEED_SQL = CANCELLED_ANY_SQL
+
+STREAMING_CUSTOMER_RFM_SQL = RFM_METRICS_SQL
+
+STREAMING_MONTHLY_REVENUE_SQL = _with(CLEAN_SALES_CTE) + """
+SELECT year_month, CAST(sum(amount) AS DECIMAL(33,2)) AS revenue, count(DISTINCT transaction_no) AS number_of_transactions,
+  count(DISTINCT customer_no) AS number_of_customers
+FROM clean GROUP BY year_month"""
+
+STREAMING_LATE_LINE_QUARANTINE_SQL = f"""
+SELECT {RAW}, lag_hours FROM (
+  SELECT *, (epoch_us(loaded_at) - epoch_us(CAST(transaction_date AS TIMESTAMP))) / 3600000000.0 AS lag_hours
+  FROM shop_lines)
+WHERE transaction_date IS NULL OR lag_hours > 168"""
