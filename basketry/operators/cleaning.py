@@ -42,6 +42,10 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Keep the first line of every key group; NULL keys form groups of their own.
 
+    Lines tied on every column of `order` are told apart by the remaining
+    columns (on raw lines, the arrival time `loaded_at`), so the survivor is
+    the same on every run.
+
     Written as `row_number() == 1`, which Spark plans with a partial
     `WindowGroupLimit` before the shuffle: every map task keeps only its own
     first row per key, so even a key repeated across a third of the input
@@ -57,7 +61,8 @@ def deduplicate_lines(
     slots = spark.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < slots:
         raw = raw.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ties = [c for c in raw.columns if c not in order and c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *ties)])
     return raw.withColumn("_line_rank", F.row_number().over(w)).filter("_line_rank = 1").drop("_line_rank")
 
 

@@ -33,7 +33,7 @@ dedup AS (
       PARTITION BY transaction_no, product_no, quantity
       ORDER BY transaction_date ASC NULLS FIRST, price ASC NULLS FIRST,
                customer_no ASC NULLS FIRST, country ASC NULLS FIRST,
-               product_name ASC NULLS FIRST) AS rn
+               product_name ASC NULLS FIRST, loaded_at ASC NULLS FIRST) AS rn
     FROM shop_lines) d
   WHERE rn = 1)"""
 
@@ -72,7 +72,7 @@ DUPLICATE_ROWS_SQL = f"""SELECT {RAW}, CAST(flag AS INTEGER) AS duplicate_flag F
   SELECT *, row_number() OVER (
     PARTITION BY transaction_no, product_no, quantity
     ORDER BY transaction_date ASC NULLS FIRST, price ASC NULLS FIRST, customer_no ASC NULLS FIRST,
-             country ASC NULLS FIRST, product_name ASC NULLS FIRST) AS flag
+             country ASC NULLS FIRST, product_name ASC NULLS FIRST, loaded_at ASC NULLS FIRST) AS flag
   FROM shop_lines) d
 WHERE flag > 1"""
 
