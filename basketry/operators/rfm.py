@@ -88,6 +88,11 @@ def rfm_percent_ranks(metrics: DataFrame) -> DataFrame:
     )
 
 
+def recency_score(days: Column, bands: Sequence[int] = RECENCY_BANDS) -> Column:
+    """3, 2 or 1 for days within the first, second or third band, else 0."""
+    return _band(days, bands)
+
+
 def _band(days: Column, bands: Sequence[int]) -> Column:
     first, second, third = bands
     return (

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import basket, cleaning, cohorts, metrics, quality, rfm, trends
+from basketry.operators import approx, basket, cleaning, cohorts, metrics, quality, rfm, trends
 from basketry.plans import jobs
 from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_products, read_table_lines, table_path
 
@@ -268,6 +268,29 @@ def customer_cross_sell_candidates(spark: SparkSession, tables_dir: str) -> Data
     return basket.customer_cross_sell_candidates(sales, rules)
 
 
+# Approximate reports.
+
+
+def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_customers_by_month(clean_lines(spark, tables_dir))
+
+
+def approx_purchase_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_purchase_value_quantiles(clean_lines(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(clean_lines(spark, tables_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rfm_scores(clean_lines(spark, tables_dir))
+
+
+def sampled_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_association_rules(clean_lines(spark, tables_dir))
+
+
 # Jobs that write tables. Output goes to a stable folder per job and source
 # under the session's shared `spark.checkpoint.dir`, replaced on every run.
 
