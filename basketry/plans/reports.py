@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, basket, cleaning, cohorts, metrics, quality, rfm, trends
+from basketry.operators import approx, basket, cleaning, cohorts, metrics, models, quality, rfm, trends
 from basketry.plans import jobs
 from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_products, read_table_lines, table_path
 
@@ -291,6 +291,25 @@ def sampled_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx.sampled_association_rules(clean_lines(spark, tables_dir))
 
 
+# Predictive reports.
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.churn_prediction(clean_lines(spark, tables_dir))
+
+
+def rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.rfm_clusters(clean_lines(spark, tables_dir))
+
+
+def product_recommendations_collaborative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations_collaborative(clean_lines(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(clean_lines(spark, tables_dir))
+
+
 # Jobs that write tables. Output goes to a stable folder per job and source
 # under the session's shared `spark.checkpoint.dir`, replaced on every run.
 
