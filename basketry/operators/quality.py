@@ -153,10 +153,10 @@ def data_quality_audit(raw: DataFrame) -> DataFrame:
 def unknown_products(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Codes on lines that the catalogue lacks, with how they are used.
 
-    The catalogue is one row per product and does not grow with the lines, so
-    the anti-join broadcasts it.
+    The anti-join's strategy is left to Spark's size estimate: a small
+    catalogue is broadcast, a large one shuffle-joined.
     """
-    codes = F.broadcast(products.select("product_no"))
+    codes = products.select("product_no")
     unknown = raw.filter(F.col("product_no").isNotNull()).join(codes, "product_no", "left_anti")
     return unknown.groupBy("product_no").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -245,7 +245,7 @@ def invalid_reason(products: DataFrame | None = None, known_flag: str = "_known"
 
 def tag_invalid_lines(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with `reason`, the first check they fail, NULL for valid lines."""
-    known = F.broadcast(products.select("product_no", F.lit(True).alias("_known")))
+    known = products.select("product_no", F.lit(True).alias("_known"))
     tagged = raw.join(known, "product_no", "left")
     return tagged.select(*raw.columns, invalid_reason(products).alias("reason"))
 

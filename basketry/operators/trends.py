@@ -274,11 +274,12 @@ def country_sales_summary(sales_all_countries: DataFrame) -> DataFrame:
 def category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units, customers and transactions per catalogue category and month.
 
-    The catalogue has one row per product and does not grow with the sales, so
-    it is broadcast; lines whose code it lacks fall in category 'unlisted'.
+    Lines whose code the catalogue lacks fall in category 'unlisted'. The join
+    strategy is left to Spark's size estimate (and AQE's measured sizes), so
+    the catalogue is broadcast while it is small and shuffle-joined when not.
     """
     catalogue = products.select("product_no", "category", F.lit(True).alias("_listed"))
-    lines = sales.join(F.broadcast(catalogue), "product_no", "left").withColumn(
+    lines = sales.join(catalogue, "product_no", "left").withColumn(
         "category", F.when(F.col("_listed").isNull(), F.lit("unlisted")).otherwise(F.col("category"))
     )
     reduced = lines.groupBy("category", "year_month", "transaction_no", "customer_no").agg(
@@ -299,9 +300,12 @@ def unsold_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def price_deviations(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, clean lines sold at a price other than the list price."""
+    """Per product, clean lines sold at a price other than the list price.
+
+    Spark picks the join strategy from the catalogue's measured size.
+    """
     catalogue = products.select("product_no", "unit_price").filter(F.col("unit_price").isNotNull())
-    matched = sales.filter(F.col("price").isNotNull()).join(F.broadcast(catalogue), "product_no", "inner")
+    matched = sales.filter(F.col("price").isNotNull()).join(catalogue, "product_no", "inner")
     deviating = F.col("price") != F.col("unit_price")
     per_product = matched.groupBy("product_no").agg(
         F.first("unit_price").alias("list_price"),
