@@ -409,7 +409,7 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     )
     indexed = months.withColumn("_t", month_index("year_month").cast("double")).withColumn(
         "_y", F.col("revenue").cast("double")
-    )
+    ).withColumn("_future", F.lit(False))
     fit = indexed.agg(
         F.regr_slope("_y", "_t").alias("slope"),
         F.regr_intercept("_y", "_t").alias("intercept"),
@@ -450,13 +450,14 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
         ).alias("year_month"),
         F.lit(None).cast(months.schema["revenue"].dataType).alias("revenue"),
         "_t",
+        F.lit(True).alias("_future"),
     )
-    rows = indexed.select("year_month", "revenue", "_t").unionByName(future)
+    rows = indexed.select("year_month", "revenue", "_t", "_future").unionByName(future)
     return rows.select(
         "year_month",
         "revenue",
         trend.alias("trend_revenue"),
-        F.col("revenue").isNull().alias("is_forecast"),
+        F.col("_future").alias("is_forecast"),
         (trend - spread).alias("lower_95"),
         (trend + spread).alias("upper_95"),
     ).orderBy("year_month")
