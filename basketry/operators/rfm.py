@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.formatting import percent_text, ratio
@@ -196,10 +196,11 @@ def customer_segmentation(sales: DataFrame, as_of: str | None = None) -> DataFra
 def rfm_segment_sizes(segments: DataFrame) -> DataFrame:
     """Known customers per segment and their share, largest first.
 
-    A segment held only by the NULL customer is listed with 0.
+    A segment held only by the NULL customer is listed with 0. The total is a
+    window over the segment rows (a handful), so the segments are computed once.
     """
     sizes = segments.groupBy("rfm_segment").agg(F.count("customer_no").alias("customer_count"))
-    total = segments.agg(F.count("customer_no")).scalar()
+    total = F.sum("customer_count").over(Window.partitionBy())
     return sizes.select(
         "rfm_segment",
         "customer_count",

@@ -192,12 +192,16 @@ def top_products_per_month(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def basket_size_distribution(sales: DataFrame) -> DataFrame:
-    """Transactions per number of distinct products, with share and revenue."""
+    """Transactions per number of distinct products, with share and revenue.
+
+    The share's total is a window over the per-size rows, one per distinct
+    basket size, so the baskets are computed once.
+    """
     baskets = sales.filter(F.col("transaction_no").isNotNull()).groupBy("transaction_no").agg(
         F.countDistinct("product_no").alias("basket_size"),
         F.sum("amount").alias("_amount"),
     )
-    total = baskets.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("number_of_transactions").over(Window.partitionBy())
     return (
         baskets.groupBy("basket_size")
         .agg(F.count(F.lit(1)).alias("number_of_transactions"), F.sum("_amount").alias("revenue"))
@@ -267,7 +271,8 @@ def country_sales_summary(sales_all_countries: DataFrame) -> DataFrame:
         F.countDistinct("customer_no").alias("number_of_customers"),
         F.sum("_lines").alias("number_of_lines"),
     )
-    total = sales_all_countries.agg(F.sum("amount")).scalar()
+    # Country revenues add up to the total; a window over the country rows saves a pass.
+    total = F.sum("revenue").over(Window.partitionBy())
     return countries.withColumn("revenue_share", ratio("revenue", total))
 
 
