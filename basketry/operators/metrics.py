@@ -78,6 +78,45 @@ def average_order_value(sales: DataFrame) -> DataFrame:
     return totals.withColumn("average_order_value", ratio("total_revenue", "total_transactions"))
 
 
+def purchase_frequency(sales: DataFrame) -> DataFrame:
+    """Distinct transactions per distinct customer, one row: truncated to a whole
+    number as the shop reports it, with the exact ratio beside it."""
+    totals = sales.agg(
+        F.countDistinct("transaction_no").alias("total_transactions"),
+        F.countDistinct("customer_no").alias("total_customers"),
+    )
+    t, c = F.col("total_transactions"), F.col("total_customers")
+    return totals.select(
+        "total_transactions",
+        "total_customers",
+        F.floor(F.try_divide(t, c)).cast("long").alias("purchase_frequency"),
+        ratio(t, c).alias("purchase_frequency_exact"),
+    )
+
+
+def repeat_purchase_rate(sales: DataFrame) -> DataFrame:
+    """Share of identified customers with more than one distinct transaction, one row."""
+    per_customer = sales.groupBy("customer_no").agg(F.countDistinct("transaction_no").alias("_numbers"))
+    totals = per_customer.agg(
+        F.count_if(F.col("customer_no").isNotNull() & (F.col("_numbers") > 1)).alias("repeat_customers"),
+        F.count("customer_no").alias("total_customers"),
+    )
+    r, c = F.col("repeat_customers"), F.col("total_customers")
+    return totals.select(
+        "repeat_customers",
+        "total_customers",
+        ratio(r, c).alias("repeat_purchase_rate"),
+        percent_text(r, c).alias("repeat_purchase_rate_text"),
+    )
+
+
+def average_days_between_purchases(sales: DataFrame) -> DataFrame:
+    """Unweighted mean over repeat customers of their average days between purchases, one row."""
+    return customer_purchase_intervals(sales).agg(
+        F.avg("average_purchase_rate").alias("average_days_between_purchases")
+    )
+
+
 def sales_kpi_report(sales: DataFrame) -> DataFrame:
     """Headline metrics in one row: revenue, order value, purchase frequency,
     repeat purchase rate and average days between purchases.

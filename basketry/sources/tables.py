@@ -91,6 +91,29 @@ def read_lines(
     return conform(df, RAW_SCHEMA, name_map)
 
 
+def load_sales(spark: SparkSession, source: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Raw lines from a catalogue table name or a Parquet path, with the declared schema.
+
+    `columns` maps the source's column names onto the declared ones, for
+    exports that name them differently.
+    """
+    if "/" in source or source.endswith(".parquet"):
+        return read_lines(spark, source, name_map=columns)
+    return conform(spark.table(source), RAW_SCHEMA, columns)
+
+
+def materialize_sales(sales: DataFrame, path: str | None = None) -> DataFrame:
+    """Keep a result for reuse by later reports.
+
+    Without a path the rows are persisted in executor memory and disk; with a
+    path they are written there as a table partitioned by month and read back,
+    which also cuts the lineage, so a lost executor recomputes from the table.
+    """
+    if path is None:
+        return sales.persist()
+    return write_clean_table(sales, path)
+
+
 def read_table_lines(spark: SparkSession, tables_dir: str, name: str = LINES) -> DataFrame:
     """The raw lines table `name` of a folder of tables, with the declared schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, name))
