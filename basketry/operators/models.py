@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.columns import month_index
+from basketry.functions.ranking import count_before
 from basketry.operators.metrics import transaction_totals
 from basketry.operators.rfm import rfm_metrics
 from basketry.schema import PLACEHOLDER_CUSTOMER
@@ -253,18 +254,16 @@ def churn_prediction(sales: DataFrame, horizon_days: int = 90, threshold: float
 
 
 def dense_ids(keys: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Number the distinct values of `key` 0..n-1 as int, fixed by a checkpoint.
+    """Number the distinct non-NULL values of `key` 0..n-1 in value order, as int.
 
-    `zipWithIndex` numbers rows by partition and position; the result is
-    checkpointed so that every later use, and every retried task, sees the same
-    numbering.
+    The numbers are dense ranks computed in parallel (see
+    `basketry.functions.ranking`), so they are the same on every run and
+    retry; the table is checkpointed because the fit and the scoring both
+    read it.
     """
     distinct = keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    spark = keys.sparkSession
-    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("_id", T.LongType())])
-    ids = spark.createDataFrame(numbered, schema)
-    return ids.select(key, F.col("_id").cast("int").alias(id_col)).checkpoint()
+    numbered = count_before(distinct, key, "_id", distinct_values=True)
+    return numbered.select(key, F.col("_id").cast("int").alias(id_col)).checkpoint()
 
 
 def purchase_counts(sales: DataFrame) -> DataFrame:
