@@ -68,10 +68,16 @@ def value_minimums(raw: DataFrame) -> DataFrame:
 def _expand(counted: DataFrame, first: str, count: str) -> DataFrame:
     """Repeat each row `count` times with positions first .. first + count - 1.
 
-    Large counts are cut into chunks of at most EXPAND_CHUNK positions, and the
-    chunks are spread over all tasks before they are expanded.
+    Rows with at most EXPAND_CHUNK copies expand where they are. Larger counts
+    are cut into chunks of EXPAND_CHUNK positions, and the chunk rows (one row
+    each, so tiny) are spread over all shuffle partitions by an explicit-count
+    repartition before they expand, so one line copied a huge number of times
+    is expanded by many tasks.
     """
-    chunked = counted.withColumn(
+    in_place = counted.filter(F.col(count) <= EXPAND_CHUNK).withColumn(
+        "_position", F.explode(F.sequence(F.col(first), F.col(first) + F.col(count) - 1))
+    )
+    chunked = counted.filter(F.col(count) > EXPAND_CHUNK).withColumn(
         "_chunk",
         F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / F.lit(EXPAND_CHUNK)).cast("long"))),
     )
@@ -79,12 +85,13 @@ def _expand(counted: DataFrame, first: str, count: str) -> DataFrame:
         "_to",
         F.least(F.col("_from") + EXPAND_CHUNK - 1, F.col(first) + F.col(count) - 1),
     )
-    big = counted.filter(F.col(count) > EXPAND_CHUNK).limit(1).count() > 0
-    if big:
-        chunked = chunked.repartition(F.col("_chunk"), *[F.col(c) for c in DEDUP_KEYS])
-    return chunked.withColumn("_position", F.explode(F.sequence("_from", "_to"))).drop(
-        "_chunk", "_from", "_to"
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (
+        chunked.repartition(partitions, F.col("_chunk"), *[F.col(c) for c in DEDUP_KEYS])
+        .withColumn("_position", F.explode(F.sequence("_from", "_to")))
+        .drop("_chunk", "_from", "_to")
     )
+    return in_place.unionByName(spread)
 
 
 def duplicate_rows(
