@@ -10,6 +10,7 @@ checkpoint: lines already processed are neither lost nor counted twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.plans import jobs
@@ -19,8 +20,12 @@ from basketry.streaming import lines as streaming
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    """Whether `path` exists; loading it as binary files only lists it."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str = LINES) -> DataFrame:

@@ -116,12 +116,9 @@ class MaintainedTables:
 
 def ensure_tables(spark: SparkSession, tables: MaintainedTables) -> None:
     """Create the empty survivor and clean tables if they do not exist yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
-    conf = spark._jsc.hadoopConfiguration()
     for path, schema in ((tables.survivors, SURVIVOR_SCHEMA), (tables.clean, CLEAN_SCHEMA)):
-        p = jvm_path(path)
-        if not p.getFileSystem(conf).exists(p):
-            spark.createDataFrame([], schema).write.partitionBy("year_month").parquet(path)
+        # "ignore" leaves an existing table as it is.
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("year_month").parquet(path)
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
