@@ -50,7 +50,7 @@ def rfm_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     customer. `as_of` defaults to the latest transaction date of `sales`.
     """
     purchases = transaction_totals(sales)
-    reference = (
+    as_of_day = (
         F.lit(as_of).cast("date") if as_of is not None else purchases.agg(F.max("transaction_date")).scalar()
     )
     per_customer = purchases.groupBy("customer_no").agg(
@@ -61,7 +61,7 @@ def rfm_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     return per_customer.select(
         "customer_no",
         "last_active_date",
-        F.datediff(reference, F.col("last_active_date")).alias("recency"),
+        F.datediff(as_of_day, F.col("last_active_date")).alias("recency"),
         "frequency",
         "monetary",
     )
