@@ -18,10 +18,12 @@ from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_produ
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines table of `tables_dir`, with the declared schema."""
     return read_table_lines(spark, tables_dir)
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean sales rebuilt from the raw lines of `tables_dir` with the default cleaning rules."""
     return cleaning.clean_sales(read_table_lines(spark, tables_dir))
 
 
@@ -29,50 +31,68 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (line, NULL column) with the column's name first."""
     return quality.null_rows(raw_lines(spark, tables_dir))
 
 
 def sentinel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose `column` equals `value` exactly."""
     return quality.sentinel_rows(raw_lines(spark, tables_dir))
 
 
 def cancelled_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with the marker in the number and quantity <= 0."""
     return quality.cancelled_strict(raw_lines(spark, tables_dir))
 
 
 def cancelled_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with the marker in the number or quantity <= 0."""
     return quality.cancelled_any(raw_lines(spark, tables_dir))
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line after the first of its key group, with its position (2, 3, ...) in the dedup order;
+    NULL keys group like values.
+    """
     return quality.duplicate_rows(raw_lines(spark, tables_dir))
 
 
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the first line of every key group; NULL keys form groups of their own."""
     return cleaning.deduplicate_lines(raw_lines(spark, tables_dir))
 
 
 def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row audit: size, NULLs per column, placeholder customers, ranges, cancellations and the
+    surplus of repeated (transaction, product, quantity).
+    """
     return quality.data_quality_audit(raw_lines(spark, tables_dir))
 
 
 def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes on lines that the catalogue lacks, with how they are used."""
     return quality.unknown_products(raw_lines(spark, tables_dir), read_products(spark, tables_dir))
 
 
 def product_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes typed under two or more distinct names, with the names sorted."""
     return quality.product_name_conflicts(raw_lines(spark, tables_dir))
 
 
 def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal forms shared by two or more raw country values."""
     return quality.country_name_variants(raw_lines(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction month: lines, lines loaded more than `max_lag_days` after 00:00 UTC of their
+    date, their share and the largest lag in hours.
+    """
     return quality.late_arrivals(raw_lines(spark, tables_dir))
 
 
 def split_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose clean lines span more than one date or more than one customer."""
     from pyspark.sql import functions as F
 
     sales = clean_lines(spark, tables_dir)
@@ -90,26 +110,34 @@ def split_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def average_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total revenue, distinct transactions and revenue per transaction, one row."""
     return metrics.average_order_value(clean_lines(spark, tables_dir))
 
 
 def sales_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline metrics in one row: revenue, order value, purchase frequency, repeat purchase rate and
+    average days between purchases.
+    """
     return metrics.sales_kpi_report(clean_lines(spark, tables_dir))
 
 
 def purchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (customer, transaction, date), NULLs as values, with its lines and amount."""
     return metrics.purchase_history(clean_lines(spark, tables_dir))
 
 
 def repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers (NULL is one) with at least `min_purchases` distinct transaction numbers."""
     return metrics.repeat_customers(clean_lines(spark, tables_dir))
 
 
 def customer_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average days between purchases of each customer with two or more purchases."""
     return metrics.customer_purchase_intervals(clean_lines(spark, tables_dir))
 
 
 def transaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value and line count of each (transaction, date, customer) purchase."""
     return metrics.transaction_totals(clean_lines(spark, tables_dir))
 
 
@@ -117,67 +145,89 @@ def transaction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per month with change from the previous month with sales and a dense revenue rank,
+    sorted by month.
+    """
     return trends.monthly_sales_trend(clean_lines(spark, tables_dir))
 
 
 def sales_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct transactions and revenue per day of the week, busiest first."""
     return trends.sales_by_weekday(clean_lines(spark, tables_dir))
 
 
 def sales_by_day_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and transactions per day of the month pooled over all months."""
     return trends.sales_by_day_of_month(clean_lines(spark, tables_dir))
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, transactions, customers and lines of every day with sales."""
     return trends.daily_sales(clean_lines(spark, tables_dir))
 
 
 def rolling_30_day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue of the clean sales with its trailing 30-day total and daily average."""
     return trends.rolling_revenue(clean_lines(spark, tables_dir), window_days=30)
 
 
 def weekday_by_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per month and day of the week as one wide row per month."""
     return trends.weekday_by_month_revenue(clean_lines(spark, tables_dir))
 
 
 def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: revenue, transactions, customers, new and returning customers and order value."""
     return trends.monthly_kpis(clean_lines(spark, tables_dir))
 
 
 def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, transactions and customers per product with a dense rank by revenue (highest
+    first, NULL revenue last), ranked without a single-task window.
+    """
     return trends.product_sales_ranking(clean_lines(spark, tables_dir))
 
 
 def top_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products ranked k or better by revenue in each month; ties at the boundary are all kept."""
     return trends.top_products_per_month(clean_lines(spark, tables_dir), k=10)
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per number of distinct products, with share and revenue."""
     return trends.basket_size_distribution(clean_lines(spark, tables_dir))
 
 
 def net_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross sales, returns and net revenue per month over deduplicated raw lines in the reporting scope."""
     return trends.net_revenue_by_month(raw_lines(spark, tables_dir))
 
 
 def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per product over deduplicated raw lines of all scopes."""
     return trends.product_return_rates(raw_lines(spark, tables_dir))
 
 
 def country_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, transactions, customers, lines and revenue share per exact country value (NULL as one),
+    over sales cleaned without the country restriction.
+    """
     sales = cleaning.clean_sales(raw_lines(spark, tables_dir), country=None)
     return trends.country_sales_summary(sales)
 
 
 def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, customers and transactions per catalogue category and month."""
     return trends.category_sales(clean_lines(spark, tables_dir), read_products(spark, tables_dir))
 
 
 def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows whose code is on no clean line."""
     return trends.unsold_products(clean_lines(spark, tables_dir), read_products(spark, tables_dir))
 
 
 def price_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, clean lines sold at a price other than the list price."""
     return trends.price_deviations(clean_lines(spark, tables_dir), read_products(spark, tables_dir))
 
 
@@ -185,26 +235,34 @@ def price_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_active_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (customer, month) pairs; a NULL customer is a customer of its own."""
     return cohorts.customer_active_months(clean_lines(spark, tables_dir))
 
 
 def first_purchase_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's earliest clean date and its month; NULL is one customer."""
     return cohorts.first_purchase_month(clean_lines(spark, tables_dir))
 
 
 def cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active customers per cohort and month, before dividing by cohort size."""
     return cohorts.cohort_activity(clean_lines(spark, tables_dir))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each cohort active in each later month; a cohort's own month is 1 and a gap month has
+    no row, so retention can rise again.
+    """
     return cohorts.cohort_retention(clean_lines(spark, tables_dir))
 
 
 def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each cohort in each month, in total and per cohort customer."""
     return cohorts.cohort_revenue(clean_lines(spark, tables_dir))
 
 
 def customer_cumulative_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's spend per active month with the running total and month count."""
     return cohorts.customer_cumulative_spend(clean_lines(spark, tables_dir))
 
 
@@ -212,26 +270,34 @@ def customer_cumulative_spend(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last purchase date, recency in days, purchases and spend per customer."""
     return rfm.rfm_metrics(clean_lines(spark, tables_dir))
 
 
 def rfm_percent_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ascending percent rank of frequency and monetary over all customers: customers with a
+    strictly smaller value over (customers - 1), NULL smallest, ties equal, 0 for a single customer.
+    """
     return rfm.rfm_percent_ranks(rfm.rfm_metrics(clean_lines(spark, tables_dir)))
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores and segment of every customer of the clean sales."""
     return rfm.customer_segmentation(clean_lines(spark, tables_dir))
 
 
 def rfm_segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known customers per segment and their share, largest first."""
     return rfm.rfm_segment_sizes(rfm.customer_segmentation(clean_lines(spark, tables_dir)))
 
 
 def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers moving between segments from a snapshot to the end of the data."""
     return rfm.segment_migration(clean_lines(spark, tables_dir))
 
 
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per known customer: cohort, activity, rhythm, RFM values and segment."""
     return rfm.customer_profile(clean_lines(spark, tables_dir))
 
 
@@ -239,30 +305,43 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products held by at least `min_item_support` of all transactions."""
     return basket.item_support(clean_lines(spark, tables_dir))
 
 
 def pair_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered pairs of different products in at least `min_pair_support` of all transactions, both
+    directions listed.
+    """
     return basket.pair_support(clean_lines(spark, tables_dir))
 
 
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule measures for frequent pairs whose two products are frequent items."""
     return basket.association_rules(clean_lines(spark, tables_dir))
 
 
 def cross_sell_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed rules A ---> B passing confidence >= min_confidence, lift > min_lift and leverage >
+    min_leverage, sorted by antecedent, then confidence and frequency descending.
+    """
     return basket.cross_sell_recommendations(clean_lines(spark, tables_dir))
 
 
 def product_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unordered product pair held together by at least `min_pair_count` transactions, with
+    single counts and Jaccard similarity.
+    """
     return basket.product_cooccurrence(clean_lines(spark, tables_dir))
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All product sets of any size held by at least `min_support` of transactions."""
     return basket.frequent_itemsets(clean_lines(spark, tables_dir))
 
 
 def customer_cross_sell_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, rule consequents they have not bought whose antecedent they have."""
     sales = clean_lines(spark, tables_dir)
     rules = basket.cross_sell_recommendations(sales)
     return basket.customer_cross_sell_candidates(sales, rules)
@@ -272,22 +351,27 @@ def customer_cross_sell_candidates(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers and transactions per month, and exact revenue."""
     return approx.approx_customers_by_month(clean_lines(spark, tables_dir))
 
 
 def approx_purchase_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of purchase value per month of the transaction date."""
     return approx.approx_purchase_value_quantiles(clean_lines(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least `min_share` of all clean lines with a known product."""
     return approx.approx_top_products(clean_lines(spark, tables_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores and segments with approximate frequency and monetary ranks."""
     return approx.approx_rfm_scores(clean_lines(spark, tables_dir))
 
 
 def sampled_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-sell rules mined from a `fraction` sample of whole baskets."""
     return approx.sampled_association_rules(clean_lines(spark, tables_dir))
 
 
@@ -295,18 +379,26 @@ def sampled_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each identified customer buys nothing in the `horizon_days` after the last
+    sales date.
+    """
     return models.churn_prediction(clean_lines(spark, tables_dir))
 
 
 def rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every identified customer's RFM values and cluster, with the cluster's size and means."""
     return models.rfm_clusters(clean_lines(spark, tables_dir))
 
 
 def product_recommendations_collaborative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each identified customer, the k products they have not bought that customers with similar
+    purchase histories buy, best first.
+    """
     return models.product_recommendations_collaborative(clean_lines(spark, tables_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue with a least-squares linear trend and `horizon` months forecast."""
     return models.monthly_revenue_forecast(clean_lines(spark, tables_dir))
 
 
@@ -315,16 +407,19 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw lines, write the table partitioned by month and read it back."""
     target = output_path(spark, "clean_sales", tables_dir)
     return jobs.build_clean_table(raw_lines(spark, tables_dir), target)
 
 
 def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the customer segment table and read it back."""
     target = output_path(spark, "customer_segments", tables_dir)
     return jobs.write_segments(clean_lines(spark, tables_dir), target)
 
 
 def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split lines into valid ones and rejected ones with the first failed check."""
     base = output_path(spark, "validated_lines", tables_dir)
     return jobs.quarantine_invalid_lines(
         raw_lines(spark, tables_dir), read_products(spark, tables_dir), f"{base}/valid", f"{base}/rejected"
@@ -332,15 +427,22 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_shop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read delivered line files with the declared schema (renaming by `name_map`) and write them
+    unchanged as the raw table at `target`, partitioned by month.
+    """
     target = output_path(spark, "raw_lines", tables_dir)
     return jobs.ingest_lines(spark, table_path(tables_dir, LINES), target)
 
 
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the clean table once, run every standard report over it and write each to
+    `<target>/<report>`; returns (report_name, row_count, output_path).
+    """
     return jobs.publish_reports(raw_lines(spark, tables_dir), output_path(spark, "reports", tables_dir))
 
 
 def incremental_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge a later delivery into the table so it equals a rebuild over both."""
     base = output_path(spark, "incremental_clean_sales", tables_dir)
     layout = jobs.CleanTableLayout(survivors=f"{base}/survivors", clean=f"{base}/clean")
     jobs.start_incremental(raw_lines(spark, tables_dir), layout)

@@ -50,16 +50,19 @@ def _maintain(spark: SparkSession, tables_dir: str, job: str) -> streaming.Maint
 
 
 def streaming_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw lines into a maintained clean sales table and return the table."""
     tables = _maintain(spark, tables_dir, "streaming_clean_sales")
     return read_clean_table(spark, tables.clean)
 
 
 def streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw lines and return the monthly revenue kept up to date from them."""
     tables = _maintain(spark, tables_dir, "streaming_monthly_revenue")
     return streaming.read_monthly_revenue(spark, tables.monthly_revenue)
 
 
 def streaming_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw lines and return each customer's recency, frequency and spend kept from them."""
     tables = _maintain(spark, tables_dir, "streaming_customer_rfm")
     return spark.read.parquet(tables.customer_rfm).select(
         "customer_no", "last_active_date", "recency", "frequency", "monetary"
@@ -78,12 +81,14 @@ def streaming_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_cancellation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw lines and return the cancellation alerts emitted, each line once."""
     base = output_path(spark, "streaming_cancellation_feed", tables_dir)
     streaming.cancellation_feed(_table_stream(spark, tables_dir), f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/alerts").select(*RAW_COLUMNS)
 
 
 def streaming_late_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw lines and return those routed to quarantine for arriving too late."""
     base = output_path(spark, "streaming_late_line_quarantine", tables_dir)
     for q in streaming.late_line_routing(
         _table_stream(spark, tables_dir), f"{base}/on_time", f"{base}/quarantine", f"{base}/checkpoint"
@@ -93,6 +98,7 @@ def streaming_late_line_quarantine(spark: SparkSession, tables_dir: str) -> Data
 
 
 def streaming_daily_revenue_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw lines and return daily revenue windows emitted once the watermark passed them."""
     base = output_path(spark, "streaming_daily_revenue_watermark", tables_dir)
     streaming.daily_revenue_watermarked(
         _table_stream(spark, tables_dir), f"{base}/daily", f"{base}/checkpoint"
