@@ -19,10 +19,11 @@ special token, as the library does by default. NULL texts count as empty.
 
 from __future__ import annotations
 
-import heapq
 import json
+import struct
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
@@ -33,8 +34,8 @@ from pyspark.sql import types as T
 PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Strings a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED_STRINGS = 600_000
+#: Strings in each of the two generations that a worker remembers; bounds its memory, not the result.
+REMEMBERED_STRINGS = 400_000
 #: Longer strings are rare, and remembering them would cost memory.
 REMEMBERED_LENGTH = 64
 
@@ -62,10 +63,13 @@ class Vocabulary:
         self.byte_ids = [0] * 256
         for character, byte in characters.items():
             self.byte_ids[byte] = ids[character]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        #: Rank of a pair of ids, packed into one integer, and the id that each rank makes.
+        self.ranks: dict[int, int] = {}
+        self.made: list[int] = []
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+            self.ranks[ids[left] << 32 | ids[right]] = rank
+            self.made.append(ids[left + right])
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -74,45 +78,49 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""
-        byte_ids, merges = self.byte_ids, self.merges
-        ids = [byte_ids[b] for b in piece]
+        rank_of, made = self.ranks.get, self.made
+        ids = [*map(self.byte_ids.__getitem__, piece)]
         n = len(ids)
         if n < 2:
             return ids
         # Queue entries are rank * n + position: the lowest rank first, then the leftmost pair.
-        queue = [merges[pair][0] * n + i for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        heapq.heapify(queue)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        queue = []
+        left = ids[0]
+        for i in range(1, n):
+            right = ids[i]
+            if (rank := rank_of(left << 32 | right)) is not None:
+                queue.append(rank * n + i - 1)
+            left = right
+        heapify(queue)
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
+            entry = heappop(queue)
+            rank, i = entry // n, entry % n
             right = after[i]
-            if right == n:
-                continue
-            found = merges.get((ids[i], ids[right]))
-            if found is None or found[0] != rank:
+            if right == n or rank_of(ids[i] << 32 | ids[right]) != rank:
                 continue  # stale: one of the two symbols has been merged since
-            merged = ids[i] = found[1]
+            merged = ids[i] = made[rank]
             ids[right] = -1
             following = after[i] = after[right]
             if following < n:
                 before[following] = i
-                if found := merges.get((merged, ids[following])):
-                    heapq.heappush(queue, found[0] * n + i)
+                if (rank := rank_of(merged << 32 | ids[following])) is not None:
+                    heappush(queue, rank * n + i)
             previous = before[i]
-            if previous >= 0 and (found := merges.get((ids[previous], merged))):
-                heapq.heappush(queue, found[0] * n + previous)
+            if previous >= 0 and (rank := rank_of(ids[previous] << 32 | merged)) is not None:
+                heappush(queue, rank * n + previous)
         return [i for i in ids if i >= 0]
 
-    def whole_tokens(self) -> list[str]:
-        """Vocabulary strings that, as a pre-token of their own, encode as exactly one token."""
-        found = []
+    def whole_tokens(self) -> dict[str, int]:
+        """Vocabulary strings that, as a pre-token of their own, encode as exactly one token, and its id."""
+        found = {}
         for i, string in self.strings.items():
             try:
                 text = string.decode()
             except UnicodeDecodeError:
                 continue  # part of a character is never a pre-token
             if text not in self.special and self.merge(string) == [i]:
-                found.append(text)
+                found[text] = i
         return found
 
     def decode(self, ids) -> str:
@@ -128,81 +136,94 @@ class Vocabulary:
 
 
 class _Remembered(dict):
-    """What `compute` gives for a string, remembered up to a bound; `known` is never forgotten."""
+    """What `compute` gives for a string, remembered for strings met lately.
+
+    When it is full, its strings become the older generation; those met again
+    come back, and the others go when it is full once more.
+    """
 
-    def __init__(self, compute, known=()):
-        super().__init__(known)
-        self.compute, self.known = compute, dict(known)
+    def __init__(self, compute):
+        super().__init__()
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key: str):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_STRINGS + len(self.known):
+            if len(self) >= REMEMBERED_STRINGS:
+                self.older = dict(self)
                 self.clear()
-                self.update(self.known)
             self[key] = value
         return value
 
 
 class _Texts:
-    """Adds up what `of_word` gives for each pre-token of a text.
+    """Adds up what is known of each pre-token of a text.
 
     Between two characters that aren't white space, a space always starts a
     pre-token. So a text is cut at spaces first, and the total of each stretch
     is remembered. A text with other white space beside a space is split as a whole.
     """
 
-    def __init__(self, vocabulary: Vocabulary, of_word, of_special, total, known=()):
-        self.vocabulary, self.of_special, self.total = vocabulary, of_special, total
-        self.words = _Remembered(of_word, known)
+    def __init__(self, vocabulary: Vocabulary, whole_tokens: dict[str, int]):
+        self.vocabulary = vocabulary
+        self.whole = {word: self.of_ids([i]) for word, i in whole_tokens.items()}
         self.stretches = _Remembered(self._stretch)
 
     def _words_of(self, text: str):
-        return self.total(map(self.words.__getitem__, PRE_TOKENS.findall(text)))
+        whole, merge = self.whole.get, self.vocabulary.merge
+        found = []
+        for word in PRE_TOKENS.findall(text):
+            known = whole(word)
+            found.append(self.of_ids(merge(word.encode())) if known is None else known)
+        return self.total(found)
 
     def _stretch(self, stretch: str):
         if not stretch or stretch[0].isspace() or stretch[-1].isspace():
-            return None
+            return self.split_as_a_whole
         return self._words_of(" " + stretch)
 
     def _part(self, text: str):
         first, *others = text.split(" ")
         if others and first and not first[-1].isspace():
-            found = list(map(self.stretches.__getitem__, others))
-            if None not in found:
+            found = [*map(self.stretches.__getitem__, others)]
+            if self.split_as_a_whole not in found:
                 return self.total([self._words_of(first), *found])
         return self._words_of(text)
 
     def of(self, text: str):
         special = self.vocabulary.special
         parts = self.vocabulary.parts(text)
-        return self.total([self.of_special(special[p]) if p in special else self._part(p) for p in parts])
+        return self.total([self.of_ids([special[p]]) if p in special else self._part(p) for p in parts])
 
 
 class Encoder(_Texts):
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__(
-            vocabulary, lambda word: pack(vocabulary.merge(word.encode())), lambda i: pack([i]), b"".join
-        )
+    split_as_a_whole = b"?"  # its length is no multiple of four, so no ids look like it
+
+    def of_ids(self, ids: list[int]) -> bytes:
+        return pack(ids)
+
+    def total(self, parts: list[bytes]) -> bytes:
+        return b"".join(parts)
 
 
 class Counter(_Texts):
-    """Counts tokens: `whole_tokens` count one each, other pre-tokens are merged."""
+    """Counts tokens: pre-tokens that are whole tokens count one each, others are merged."""
+
+    split_as_a_whole = -1
 
-    def __init__(self, vocabulary: Vocabulary, whole_tokens: list[str]):
-        super().__init__(
-            vocabulary,
-            lambda word: len(vocabulary.merge(word.encode())),
-            lambda i: 1,
-            sum,
-            dict.fromkeys(whole_tokens, 1),
-        )
+    def of_ids(self, ids: list[int]) -> int:
+        return len(ids)
+
+    def total(self, parts: list[int]) -> int:
+        return sum(parts)
 
 
 def pack(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def unpack(packed: bytes) -> array:
@@ -242,10 +263,10 @@ def _with_column(docs: DataFrame, fields: list[T.StructField], compute) -> DataF
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, the ids of the whole `text` packed as little-endian unsigned
     32-bit integers, the layout that training jobs map into memory."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, vocabulary.whole_tokens()))
 
     def compute(texts):
-        encoder = _of_worker(("encode", id(shared.value)), lambda: Encoder(shared.value))
+        encoder = _of_worker(("encode", id(shared.value)), lambda: Encoder(*shared.value))
         return [pa.array([encoder.of(t) for t in texts], pa.binary())]
 
     return _with_column(docs, [T.StructField("token_ids", T.BinaryType())], compute)

@@ -37,6 +37,11 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def is_continuation(data: np.ndarray) -> np.ndarray:
+    """Bytes of UTF-8 that go on with a character."""
+    return (data & 0xC0) == 0x80
+
+
 class TextSlice:
     """Some consecutive texts: their bytes, and where each text begins and ends in them."""
 
@@ -71,10 +76,11 @@ class Words:
         data = texts.data
         inside = np.zeros(len(data) + 1, bool)
         inside[:-1] = ~_SEPARATOR[data]
+        self.inside = inside[:-1]
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
         # A text's first byte opens a word even where the text before it ends in one.
-        opens[texts.starts] = inside[texts.starts] & (texts.starts < texts.ends)
+        opens[texts.starts[texts.starts < texts.ends]] |= inside[texts.starts[texts.starts < texts.ends]]
         self.begin = np.flatnonzero(opens)
         closes = np.flatnonzero(inside[:-1] & (~inside[1:] | opens[1:]))
         self.end = closes + 1
@@ -83,12 +89,9 @@ class Words:
         self.first = np.cumsum(self.counts) - self.counts
         if len(self.begin):
             length = self.end - self.begin
-            position = np.arange(len(data)) - np.repeat(
-                self.begin, np.diff(np.append(self.begin, len(data)))
-            ) if self.begin[0] == 0 else np.concatenate(
-                [np.zeros(self.begin[0], np.int64), np.arange(self.begin[0], len(data)) - np.repeat(
-                    self.begin, np.diff(np.append(self.begin, len(data))))]
-            )
+            # Of each byte, how far it is from the start of its word.
+            position = np.arange(len(data)) - self.begin[np.maximum(np.cumsum(opens[:-1]) - 1, 0)]
+            position[: self.begin[0]] = 0
             value = (_LOWER_VALUE if lower else _BYTE_VALUE)[data]
             value[~inside[:-1]] = 0
             value *= _powers(int(position.max()) + 1)[position]
