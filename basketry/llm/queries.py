@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, languages, mixing, quality
+from basketry.llm import bpe, languages, mixing, near_duplicates, quality
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -69,3 +69,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a training mix of one epoch's size, with their block and order."""
     mixed = mixing.mix_sources(_documents(spark, folder).select("doc_id", "source", "text"))
     return mixed.select("doc_id", "source", "n_tokens", "pass", "block", "block_order")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near duplicates of each document, and whether it is the one that stays."""
+    groups = near_duplicates.group_near_duplicates(_documents(spark, folder).select("doc_id", "text"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
