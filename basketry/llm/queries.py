@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, languages, mixing, near_duplicates, quality
+from basketry.llm import bpe, languages, mixing, near_duplicates, quality, surrogates
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -76,3 +76,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates.group_near_duplicates(_documents(spark, folder).select("doc_id", "text"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def replaced_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with personal data and secrets replaced; a fixed key makes runs comparable."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key="digest").select("doc_id", "text", "n_replaced")
