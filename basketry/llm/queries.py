@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, languages, mixing, near_duplicates, quality, surrogates
+from basketry.llm import bpe, fingerprints, languages, mixing, near_duplicates, quality, surrogates
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -82,3 +82,11 @@ def replaced_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with personal data and secrets replaced; a fixed key makes runs comparable."""
     docs = _documents(spark, folder).select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key="digest").select("doc_id", "text", "n_replaced")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version of it, and how alike they are."""
+    found = fingerprints.compare_with_edits(_documents(spark, folder).select("doc_id", "text"))
+    return found.withColumn("edited_sha256", F.sha2("edited", 256)).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
