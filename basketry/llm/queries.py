@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, fingerprints, languages, mixing, near_duplicates, quality, surrogates
+from basketry.llm import bpe, fingerprints, languages, mixing, near_duplicates, quality, repeats, surrogates
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -90,3 +90,15 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("edited_sha256", F.sha2("edited", 256)).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
     )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that lie in strings repeated anywhere in the corpus, and what stays."""
+    found = repeats.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
