@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, fingerprints, languages, mixing, near_duplicates, quality, repeats, surrogates
+from basketry.llm import bpe, fingerprints, language_model, languages, mixing, near_duplicates, quality, repeats, surrogates
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -102,3 +102,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is from all others, under a bigram model."""
+    return language_model.score_documents(_documents(spark, folder).select("doc_id", "text"))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, languages, mixing
+from basketry.llm import bpe, languages, mixing, near_duplicates, surrogates
 from basketry.llm.queries import default_vocabulary
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
+#: Environment variable with the secret that surrogates are derived from.
+KEY_VARIABLE = "SURROGATE_KEY"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,6 +25,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return found.where(certain).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs).select(COLUMNS)
+
+
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data and secrets by surrogates."""
+    replaced = surrogates.replace_personal_data(docs, os.environ.get(KEY_VARIABLE, "unset"))
+    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents so that sources have their target weights, in training order."""
     mixed = mixing.mix_sources(docs)
@@ -35,6 +50,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("language identification", identify_languages),
+    ("near-duplicate removal", remove_near_duplicates),
+    ("personal data", replace_personal_data),
     ("source mix", mix_sources),
     ("token ids", encode),
 ]
