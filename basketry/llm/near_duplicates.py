@@ -10,8 +10,9 @@ similarity of 0.75 or more. The steps:
    probability of all but about one in a million.
 3. Each posting list is first joined with its most typical member only (a
    prefix of one), which links the bulk of a group of copies at linear cost.
-4. Then members of a list that are still in different components are compared.
-   Pairs inside a component are skipped, as they can't change it.
+4. Then the members of joined lists that are still in different components are
+   compared, in blocks of bounded size. Pairs inside a component are skipped,
+   as they can't change it.
 5. Pairs whose signatures match too little are dropped; the others are
    confirmed on the full sets.
 """
@@ -36,6 +37,8 @@ COORDINATES = 64
 COMBINED = 5
 #: Of SIGNATURE min-hashes; linked sets match in 96 on average, with a standard deviation of 4.9.
 MIN_MATCHES = 74
+#: Classes of a group that are compared with as many others in one task.
+BLOCK = 512
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _CHOSEN = np.array([_RANDOM.choice(SIGNATURE, COMBINED, replace=False) for _ in range(COORDINATES)])
@@ -115,15 +118,41 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"node": batch.column("node").slice(texts.first_row, len(texts)), "shingles": pa.array(packed, pa.binary())})
 
 
+def _linked(x: np.ndarray, y: np.ndarray) -> bool:
+    at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+    shared = int((x[at] == y).sum())
+    return 100 * shared >= MIN_SIMILARITY * (len(x) + len(y) - shared)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = []
-        for one, other in zip(batch.column("set_a"), batch.column("set_b")):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-            at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-            shared = int((x[at] == y).sum())
-            linked.append(100 * shared >= MIN_SIMILARITY * (len(x) + len(y) - shared))
-        yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        sets = ([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(c)] for c in ("set_a", "set_b"))
+        linked = pa.array([_linked(x, y) for x, y in zip(*sets)], pa.bool_())
+        yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(linked)
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between different components, among the classes of two blocks or within one.
+
+    Two components that a link has joined are not compared further.
+    """
+    node, component, block = (table.column(c).to_numpy() for c in ("node", "component", "block"))
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+    sketch = np.array(table.column("sketch").to_pylist(), np.int64).view(np.uint64)
+    i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+    ones, found, joined = np.uint64(0x1111111111111111), [], set()
+    for x in np.flatnonzero(block == i):
+        y = np.flatnonzero((block == j) & (component != component[x]) & ((node > node[x]) if i == j else True))
+        differ = sketch[y] ^ sketch[x]
+        differ |= differ >> np.uint64(1)
+        differ |= differ >> np.uint64(2)
+        for k in y[SIGNATURE - np.bitwise_count(differ & ones).sum(axis=1) >= MIN_MATCHES]:
+            pair = (min(component[x], component[k]), max(component[x], component[k]))
+            if pair not in joined and _linked(sets[x], sets[k]):
+                joined.add(pair)
+                found.append((node[x], node[k]))
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _matches(one: str, other: str) -> Column:
@@ -177,22 +206,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     first_links = confirmed(close).checkpoint()
     labels = connected_components(first_links)
 
-    # Members of one list in different components.
-    placed = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("coordinate", "value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_lists = (
-        placed.join(split.select("coordinate", "value"), ["coordinate", "value"])
-        .join(sketches, "node").select("coordinate", "value", "node", "component", "sketch").checkpoint()
-    )
-    side = lambda name: open_lists.select(
-        "coordinate", "value", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "sketch"))
-    )
-    across = (
-        side("a").join(side("b"), ["coordinate", "value"])
-        .where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & enough)
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    # Classes that lists hold together, where they are still in different components.
+    groups = connected_components(to_centre).withColumnRenamed("component", "group")
+    placed = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    n_blocks = F.ceil(F.col("size") / BLOCK).cast("long")
+    block = F.pmod("node", "n_blocks")
+    unsettled = (
+        placed.join(split.where("x < y").select("group", n_blocks.alias("n_blocks")), "group")
+        .join(sketches, "node").join(sets, "node")
+        .select("group", "node", "component", "sketch", "shingles", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
+        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
     )
-    links = first_links.union(confirmed(across)).checkpoint()
+    across = unsettled.groupBy("group", "i", "j").applyInArrow(_compare_blocks, "a long, b long")
+    links = first_links.union(across).checkpoint()
     members = connected_components(links)
 
     grouped = described.select("doc_id", "text_key", "n_shingles", "node").join(members, "node", "left")
