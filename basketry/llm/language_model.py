@@ -30,7 +30,7 @@ from basketry.llm.words import Words, text_slices
 
 BACKOFF = 0.4
 #: Bytes of text in a chunk, and those whose n-grams make up a part of the hash range, on average.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 8_000_000
 PART_BYTES = 12_000_000
 
 
