@@ -233,14 +233,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest doc_id.
 
-    Of rows with the same id and text one stays. Texts without words all stay,
-    and so does one row of each text in a group without any id.
+    Texts without words are near duplicates of nothing. Of rows with equal id
+    and text one stays; in a group without any id, one row of each text.
     """
     groups = group_near_duplicates(docs)
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key", "n_shingles").distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    chosen = chosen.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_key", "n_shingles": "_size"})
-    same = keyed["doc_id"].eqNullSafe(chosen["_doc_id"]) & (keyed["_text_key"] == chosen["_key"])
-    kept = keyed.join(chosen, same)
-    alone = kept.where("_size = 0")
-    return alone.union(kept.where("_size > 0").dropDuplicates(["doc_id", "_text_key"])).drop("_text_key", "_doc_id", "_key", "_size")
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id")
+    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(own_id, F.col("text_key").alias("_text_key")).distinct()
+    keyed = docs.withColumns({"_id": own_id, "_text_key": F.xxhash64("text")})
+    return keyed.join(chosen, ["_id", "_text_key"]).dropDuplicates(["_id", "_text_key"]).select(docs.columns)
