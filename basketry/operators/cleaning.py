@@ -50,17 +50,7 @@ def deduplicate_lines(
     `WindowGroupLimit` before the shuffle: every map task keeps only its own
     first row per key, so even a key repeated across a third of the input
     reaches the reducer as one row per map task.
-
-    When the input arrives in fewer splits than the session has task slots
-    (a small table, or one stored as a single Parquet row group), the partial
-    step would run in those few tasks alone; the lines are then
-    hash-partitioned by the key first, which is the shuffle the window needs
-    anyway, so every slot shares the sort.
     """
-    spark = raw.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < slots:
-        raw = raw.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
     ties = [c for c in raw.columns if c not in order and c not in keys]
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *ties)])
     return raw.withColumn("_line_rank", F.row_number().over(w)).filter("_line_rank = 1").drop("_line_rank")

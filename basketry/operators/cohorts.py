@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import month_index
 from basketry.functions.formatting import percent_text, ratio
+from basketry.schema import MONEY
 
 
 def customer_active_months(sales: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def cohort_revenue(sales: DataFrame) -> DataFrame:
     """Revenue of each cohort in each month, in total and per cohort customer."""
     months = _cohort_months(sales)
     cells = months.groupBy("opening_period", "year_month").agg(
-        F.sum("_revenue").alias("revenue"),
+        F.sum("_revenue").cast(MONEY).alias("revenue"),
         F.count(F.lit(1)).alias("active_customers"),
     )
     sized = cells.withColumn(
@@ -122,6 +123,6 @@ def customer_cumulative_spend(sales: DataFrame) -> DataFrame:
         "customer_no",
         "year_month",
         "month_revenue",
-        F.sum("month_revenue").over(to_date).alias("cumulative_revenue"),
+        F.sum("month_revenue").over(to_date).cast(MONEY).alias("cumulative_revenue"),
         F.count(F.lit(1)).over(to_date).alias("active_months_to_date"),
     )

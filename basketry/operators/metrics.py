@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.formatting import percent_text, ratio
+from basketry.schema import MONEY
 
 
 def purchase_history(sales: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def sales_kpi_report(sales: DataFrame) -> DataFrame:
         .checkpoint()
     )
     totals = purchases.agg(
-        F.sum("_amount").alias("total_revenue"),
+        F.sum("_amount").cast(MONEY).alias("total_revenue"),
         F.countDistinct("transaction_no").alias("_transactions"),
         F.countDistinct("customer_no").alias("_customers"),
     )

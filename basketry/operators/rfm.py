@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketry.functions.formatting import percent_text, ratio
 from basketry.functions.ranking import count_before
 from basketry.operators.metrics import transaction_totals
+from basketry.schema import MONEY
 
 # Recency bands in days: 0-100 scores 3, 101-200 scores 2, 201-370 scores 1, else 0.
 RECENCY_BANDS = (100, 200, 370)
@@ -56,7 +57,7 @@ def rfm_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     per_customer = purchases.groupBy("customer_no").agg(
         F.max("transaction_date").alias("last_active_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("transaction_amount").alias("monetary"),
+        F.sum("transaction_amount").cast(MONEY).alias("monetary"),
     )
     return per_customer.select(
         "customer_no",

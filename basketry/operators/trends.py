@@ -16,7 +16,7 @@ from basketry.functions.columns import day_of_week
 from basketry.functions.formatting import percent_text, ratio
 from basketry.functions.ranking import count_before
 from basketry.operators.cleaning import deduplicate_lines, restrict_scope
-from basketry.schema import DEFAULT_BEFORE, DEFAULT_COUNTRY
+from basketry.schema import DEFAULT_BEFORE, DEFAULT_COUNTRY, MONEY
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
@@ -80,7 +80,7 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     """Revenue, transactions, customers and lines of every day with sales."""
     purchases = _purchases(sales, "transaction_date")
     return purchases.groupBy("transaction_date").agg(
-        F.sum("_amount").alias("revenue"),
+        F.sum("_amount").cast(MONEY).alias("revenue"),
         F.countDistinct("transaction_no").alias("number_of_transactions"),
         F.countDistinct("customer_no").alias("number_of_customers"),
         F.sum("_lines").alias("number_of_lines"),
@@ -107,7 +107,7 @@ def rolling_revenue(sales: DataFrame, window_days: int = 30) -> DataFrame:
     return days.select(
         "transaction_date",
         "revenue",
-        total.alias("trailing_revenue"),
+        total.cast(MONEY).alias("trailing_revenue"),
         (total.cast("double") / F.lit(float(window_days))).alias("trailing_daily_average"),
     )
 
@@ -128,7 +128,7 @@ def monthly_kpis(sales: DataFrame) -> DataFrame:
     order value. A customer is new in the month of their earliest clean line."""
     purchases = _purchases(sales, "year_month", "transaction_date")
     months = purchases.groupBy("year_month").agg(
-        F.sum("_amount").alias("revenue"),
+        F.sum("_amount").cast(MONEY).alias("revenue"),
         F.countDistinct("transaction_no").alias("number_of_transactions"),
         F.countDistinct("customer_no").alias("number_of_customers"),
     )
@@ -204,7 +204,7 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
     total = F.sum("number_of_transactions").over(Window.partitionBy())
     return (
         baskets.groupBy("basket_size")
-        .agg(F.count(F.lit(1)).alias("number_of_transactions"), F.sum("_amount").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("number_of_transactions"), F.sum("_amount").cast(MONEY).alias("revenue"))
         .select(
             "basket_size",
             "number_of_transactions",
@@ -266,7 +266,7 @@ def country_sales_summary(sales_all_countries: DataFrame) -> DataFrame:
     value (NULL as one), over sales cleaned without the country restriction."""
     purchases = _purchases(sales_all_countries, "country")
     countries = purchases.groupBy("country").agg(
-        F.sum("_amount").alias("revenue"),
+        F.sum("_amount").cast(MONEY).alias("revenue"),
         F.countDistinct("transaction_no").alias("number_of_transactions"),
         F.countDistinct("customer_no").alias("number_of_customers"),
         F.sum("_lines").alias("number_of_lines"),
@@ -291,7 +291,7 @@ def category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("amount").alias("_amount"), F.sum("quantity").alias("_units")
     )
     return reduced.groupBy("category", "year_month").agg(
-        F.sum("_amount").alias("revenue"),
+        F.sum("_amount").cast(MONEY).alias("revenue"),
         F.sum("_units").cast("long").alias("units"),
         F.countDistinct("customer_no").alias("number_of_customers"),
         F.countDistinct("transaction_no").alias("number_of_transactions"),

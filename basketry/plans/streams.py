@@ -29,7 +29,8 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str = LINES) -> DataFrame:
-    return streaming.lines_stream(spark, tables_dir, file_glob=f"{name}.parquet")
+    # A pattern finds the table both as one file and as a folder of part files.
+    return streaming.lines_stream(spark, f"{tables_dir}/{name}.parque[t]")
 
 
 def _maintained(spark: SparkSession, tables_dir: str, job: str) -> tuple[streaming.MaintainedTables, str]:

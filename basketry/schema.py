@@ -79,3 +79,6 @@ PLACEHOLDER_CUSTOMER = "0"
 
 # The letter that marks a cancellation in a transaction number.
 CANCEL_MARKER = "C"
+
+#: Sums of money in reports.
+MONEY = "decimal(33,2)"

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,17 +79,24 @@ def read_lines(
 ) -> DataFrame:
     """Raw lines with the declared nine-column schema.
 
-    With `validate`, every file's schema is merged first, so a column missing
-    from the files or typed differently from the declaration fails the job
-    with the column named; otherwise the declared schema is applied directly.
+    With `validate`, the footer of every file is read first: a file that lacks a
+    column, or holds it with another type than declared, fails the job with the
+    column and the file named. Otherwise the declared schema is applied directly.
     """
     if not validate and not name_map:
         return spark.read.schema(RAW_SCHEMA).parquet(path)
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception as exc:  # conflicting types across files
-        raise SchemaMismatch(str(exc).splitlines()[0]) from exc
-    return conform(df, RAW_SCHEMA, name_map)
+    files = spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles()
+    parts: dict[str, list[str]] = {}
+    for file in files:
+        one = spark.read.parquet(file)
+        try:
+            conform(one, RAW_SCHEMA, name_map)
+        except SchemaMismatch as problem:
+            raise SchemaMismatch(f"{problem} in {file}") from None
+        parts.setdefault(one.schema.json(), []).append(file)
+    # Files may name or type their columns differently, within what is accepted.
+    alike = [conform(spark.read.parquet(*group), RAW_SCHEMA, name_map) for group in parts.values()]
+    return reduce(DataFrame.union, alike) if alike else spark.createDataFrame([], RAW_SCHEMA)
 
 
 def load_sales(spark: SparkSession, source: str, columns: Mapping[str, str] | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ folder and can be stopped and restarted at any point.
   file sinks, whose commit log makes every file visible exactly once.
 * Jobs that maintain the clean table merge each micro-batch with
   `basketry.plans.jobs.apply_delivery`. That merge is idempotent: replaying a
-  batch after a failure changes nothing. Only the months a batch touches are
-  rewritten, and the tables derived from the clean table (monthly revenue,
-  customer RFM) are refreshed from it after each batch.
+  batch after a failure finishes what was left open. Only the months a batch
+  touches are rewritten, and the tables derived from the clean table (monthly
+  revenue, customer RFM) are refreshed from it with each batch.
 * The event-time report uses a watermark, so its state stays bounded and
   windows are emitted once the watermark passes them.
 """
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.columns import is_cancelled_any, lag_hours
 from basketry.operators import cleaning, rfm
-from basketry.plans.jobs import CleanTableLayout, SURVIVOR_SCHEMA, apply_delivery
+from basketry.plans.jobs import CleanTableLayout, SURVIVOR_SCHEMA, apply_delivery, replace_months
 from basketry.schema import CLEAN_SCHEMA, DEFAULT_BEFORE, DEFAULT_COUNTRY, RAW_COLUMNS, RAW_SCHEMA
 from basketry.sources.tables import read_clean_table
 
@@ -33,15 +33,14 @@ from basketry.sources.tables import read_clean_table
 def lines_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw lines of the Parquet files in `folder` matching `file_glob`, as a stream.
+    """Raw lines of the Parquet files in `folder`, as a stream.
 
     Files are taken oldest first, so deliveries written in arrival order are
     read in that order.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -133,10 +132,8 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
 def _refresh(spark: SparkSession, tables: MaintainedTables, months: list) -> None:
     clean = read_clean_table(spark, tables.clean)
     if tables.monthly_revenue and months:
-        touched = clean.filter(F.col("year_month").isin([m for m in months if m is not None]))
-        monthly_revenue(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "year_month"
-        ).parquet(tables.monthly_revenue)
+        dated = [m for m in months if m is not None]
+        replace_months(monthly_revenue(clean.filter(F.col("year_month").isin(dated))), tables.monthly_revenue, dated)
     if tables.customer_rfm and months:
         rfm.rfm_metrics(clean).write.mode("overwrite").parquet(tables.customer_rfm)
 
@@ -160,8 +157,9 @@ def maintain_clean_sales(
     ensure_tables(spark, tables)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        months = apply_delivery(batch, tables.layout, before, country, return_months=True)
-        _refresh(batch.sparkSession, tables, months)
+        apply_delivery(
+            batch, tables.layout, before, country, refresh=lambda months: _refresh(batch.sparkSession, tables, months)
+        )
 
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
 
@@ -189,9 +187,13 @@ def daily_revenue_watermarked(
     for days already behind the watermark are dropped. Lines repeated in full
     within the watermark are counted once.
     """
-    sales = cleaning.restrict_scope(cleaning.drop_cancellations(lines), before, country)
-    timed = sales.withColumn("event_time", F.timestamp_seconds(F.unix_date("transaction_date").cast("long") * 86400))
-    deduped = timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(
+    timed = lines.withColumn("event_time", F.timestamp_seconds(F.unix_date("transaction_date").cast("long") * 86400))
+    # The cutoff is a condition on the event time, so that lines after it still move the watermark on.
+    known = timed.withWatermark("event_time", delay)
+    sales = cleaning.restrict_scope(cleaning.drop_cancellations(known), None, country)
+    if before:
+        sales = sales.filter(F.col("event_time") < F.lit(f"{before} 00:00:00+00:00").cast("timestamp"))
+    deduped = sales.dropDuplicatesWithinWatermark(
         [c for c in RAW_COLUMNS if c != "loaded_at"]
     )
     days = deduped.groupBy(F.window("event_time", "1 day")).agg(

@@ -1,10 +1,8 @@
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 import tempfile
-from decimal import Decimal
 
 import pytest
 
@@ -13,7 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from pyspark.sql import SparkSession
 
-from basketry.schema import RAW_SCHEMA
+from support import line, lines_frame
 
 
 @pytest.fixture(scope="session")
@@ -42,28 +40,6 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-LOADED = dt.datetime(2019, 12, 15, 12, 0, 0)
-
-
-def line(no, date, product, name, price, qty, customer, country="United Kingdom", loaded=LOADED):
-    """One raw line; dates as 'yyyy-mm-dd' text, prices as text."""
-    return (
-        no,
-        dt.date.fromisoformat(date) if date else None,
-        product,
-        name,
-        Decimal(price) if price is not None else None,
-        qty,
-        customer,
-        country,
-        loaded,
-    )
-
-
-def lines_frame(spark, rows):
-    return spark.createDataFrame(rows, RAW_SCHEMA)
-
-
 # Fourteen invented lines covering the cleaning rules: a repeated line, the same
 # product with another quantity, a gap month, a cancellation, a line on the
 # cutoff date, another country and the placeholder customer.

@@ -6,9 +6,12 @@ import datetime as dt
 import decimal
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
+from basketry.schema import RAW_SCHEMA
+
 TABLES = ("shop_lines", "shop_line_updates", "product_list")
 
 
@@ -92,3 +95,25 @@ def compare(df, tables_dir: str, sql: str, ordered: bool = False, ignore: tuple[
             if len(problems) > 5:
                 break
     return problems
+
+
+LOADED = dt.datetime(2019, 12, 15, 12, 0, 0)
+
+
+def line(no, date, product, name, price, qty, customer, country="United Kingdom", loaded=LOADED):
+    """One raw line; dates as 'yyyy-mm-dd' text, prices as text."""
+    return (
+        no,
+        dt.date.fromisoformat(date) if date else None,
+        product,
+        name,
+        Decimal(price) if price is not None else None,
+        qty,
+        customer,
+        country,
+        loaded,
+    )
+
+
+def lines_frame(spark, rows):
+    return spark.createDataFrame(rows, RAW_SCHEMA)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from basketry.operators import quality
-from conftest import line, lines_frame
+from support import line, lines_frame
 
 
 def _lines(spark):

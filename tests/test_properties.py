@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import basket, cleaning, cohorts, metrics, quality, rfm, trends
 from basketry.plans import reports
-from conftest import line, lines_frame
+from support import line, lines_frame
 from support import data_dir
 
 # Small value domains, so generated lines repeat keys, collide and hold NULLs.
