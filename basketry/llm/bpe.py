@@ -25,6 +25,7 @@ from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -60,6 +61,10 @@ class Vocabulary:
         self.strings: dict[int, bytes] = {
             i: bytes(characters[c] for c in token) for token, i in ids.items() if token not in self.special
         } | {i: text.encode() for text, i in self.special.items()}
+        #: The strings one after another by id, and where each begins.
+        in_order = [self.strings.get(i, b"") for i in range(max(self.strings) + 1)]
+        self.joined = np.frombuffer(b"".join(in_order), np.uint8)
+        self.begins = np.cumsum([0, *map(len, in_order)])
         self.byte_ids = [0] * 256
         for character, byte in characters.items():
             self.byte_ids[byte] = ids[character]
@@ -125,7 +130,12 @@ class Vocabulary:
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids, special tokens included."""
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+        ids = np.asarray(ids, np.int64)
+        begins = self.begins[ids]
+        lengths = self.begins[ids + 1] - begins
+        ends = np.cumsum(lengths)
+        at = np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+        return self.joined[at].tobytes().decode("utf-8", "replace")
 
     def parts(self, text: str) -> list[str]:
         """`text` cut at special strings, which stay as parts of their own."""
