@@ -39,11 +39,8 @@ from basketry.operators.metrics import transaction_totals
 from basketry.operators.rfm import rfm_metrics
 from basketry.schema import PLACEHOLDER_CUSTOMER
 
-# Item factors up to this size (products x rank x 4 bytes) are broadcast for scoring.
-BROADCAST_FACTORS_LIMIT = 256 * 1024 * 1024
-
-# Score matrices of at most this many cells are formed at once inside a task.
-SCORE_CELLS_PER_CHUNK = 20_000_000
+# Users, and products, that are scored against each other in one task.
+SCORE_BLOCK = 2048
 
 # Two-sided 95% quantile of the standard normal, for forecast intervals.
 Z_95 = 1.959963984540054
@@ -292,76 +289,51 @@ def fit_recommender(
     return als.fit(ratings)
 
 
-def _top_unbought(users: pd.DataFrame, items: np.ndarray, item_ids: np.ndarray, k: int) -> pd.DataFrame:
-    """Top-k items by score for each user, skipping items the user bought; ties by item id."""
-    out_user, out_item, out_rank, out_score = [], [], [], []
-    rows = max(1, SCORE_CELLS_PER_CHUNK // max(1, len(item_ids)))
-    position = {int(v): i for i, v in enumerate(item_ids)}
-    for start in range(0, len(users), rows):
-        chunk = users.iloc[start : start + rows]
-        factors = np.vstack(chunk["features"].to_numpy()).astype(np.float64)
-        scores = factors @ items.T
-        for r, bought in enumerate(chunk["bought"]):
-            for b in bought:
-                p = position.get(int(b))
-                if p is not None:
-                    scores[r, p] = -np.inf
-        # Sort by score descending, then item id ascending.
-        order = np.lexsort((np.broadcast_to(item_ids, scores.shape), -scores), axis=1)[:, :k]
-        for r, user in enumerate(chunk["user_id"]):
-            for n, p in enumerate(order[r]):
-                if np.isfinite(scores[r, p]):
-                    out_user.append(int(user))
-                    out_item.append(int(item_ids[p]))
-                    out_rank.append(n + 1)
-                    out_score.append(float(scores[r, p]))
-    return pd.DataFrame(
-        {"user_id": out_user, "item_id": out_item, "recommendation_rank": out_rank, "score": out_score}
-    ).astype({"user_id": "int32", "item_id": "int32", "recommendation_rank": "int32", "score": "float64"})
-
-
-RECOMMENDATION_SCHEMA = "user_id int, item_id int, recommendation_rank int, score double"
+def _top_unbought(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best products of one product block for each user of one user block, without
+    those in the user's `bought`; ties by item id."""
+    items = items.sort_values("item_id")
+    item_ids = items["item_id"].to_numpy()
+    scores = np.stack(users["features"]).astype(np.float64) @ np.stack(items["features"]).astype(np.float64).T
+    bought = users["bought"].explode().dropna().astype(np.int64)
+    row_of = pd.Series(np.arange(len(users)), index=users.index)
+    # A bought product of this block always has factors, as the fit has seen it.
+    scores[row_of[bought.index].to_numpy(), np.searchsorted(item_ids, bought.to_numpy())] = -np.inf
+    k = min(k, len(item_ids))
+    least = np.partition(scores, len(item_ids) - k, axis=1)[:, len(item_ids) - k]
+    user, item = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
+    found = pd.DataFrame({"user_id": users["user_id"].to_numpy()[user], "item_id": item_ids[item], "score": scores[user, item]})
+    return found.sort_values(["user_id", "score", "item_id"], ascending=[True, False, True]).groupby("user_id").head(k)
 
 
 def recommend_unbought(model, ratings: DataFrame, k: int) -> DataFrame:
     """(user_id, item_id, recommendation_rank, score): each user's k best products not yet bought.
 
-    The item factors are broadcast when their size, products x rank, is under
-    `BROADCAST_FACTORS_LIMIT`; each task then scores its users against all
-    products with one matrix product per chunk. Beyond the limit ALS's own
-    blocked top-n is asked for k plus the most products any user bought, and
-    bought products are removed after, which leaves exactly the top k unbought.
+    Users and products are cut into blocks of `SCORE_BLOCK` by their dense ids,
+    and each pair of blocks is scored by one task with one matrix product. It
+    passes on k products for each user at most, and the best k of these remain.
     """
-    spark = ratings.sparkSession
-    bought = ratings.groupBy("user_id").agg(F.collect_list("item_id").alias("bought"))
-    products = model.itemFactors.count()
-    if products * model.rank * 4 <= BROADCAST_FACTORS_LIMIT:
-        factors = model.itemFactors.orderBy("id").toPandas()
-        item_ids = factors["id"].to_numpy(dtype=np.int64)
-        items = np.vstack(factors["features"].to_numpy()).astype(np.float64) if products else np.zeros((0, model.rank))
-        shared = spark.sparkContext.broadcast((items, item_ids))
-        # The scorer is sent by value, so executors need not have this package installed.
-        cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-        def score(batches):
-            matrix, ids = shared.value
-            for users in batches:
-                yield _top_unbought(users, matrix, ids, k)
-
-        users = model.userFactors.withColumnRenamed("id", "user_id").join(bought, "user_id")
-        return users.mapInPandas(score, RECOMMENDATION_SCHEMA)
-    most_bought = bought.agg(F.max(F.size("bought"))).first()[0] or 0
-    ranked = model.recommendForAllUsers(k + most_bought).select(
-        "user_id", F.posexplode("recommendations").alias("_pos", "_rec")
-    )
-    candidates = ranked.select("user_id", F.col("_rec.item_id").alias("item_id"), F.col("_rec.rating").cast("double").alias("score"))
-    unbought = candidates.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    return (
-        unbought.withColumn("recommendation_rank", F.row_number().over(order))
-        .filter(F.col("recommendation_rank") <= k)
-        .select("user_id", "item_id", "recommendation_rank", "score")
-    )
+    # The scorer is sent by value, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    block = lambda column: F.floor(F.col(column) / SCORE_BLOCK).cast("int")
+    items = model.itemFactors.select(F.col("id").alias("item_id"), "features", block("id").alias("item_block"))
+    users = model.userFactors.select(F.col("id").alias("user_id"), "features", block("id").alias("user_block"))
+    last_item, last_user = (blocks.agg(F.max(name)).first()[0] or 0 for blocks, name in ((items, "item_block"), (users, "user_block")))
+    every = lambda last: F.explode(F.sequence(F.lit(0), F.lit(last)))
+    bought = ratings.groupBy("user_id", block("item_id").alias("item_block")).agg(F.collect_set("item_id").alias("bought"))
+    users = users.withColumn("item_block", every(last_item)).join(bought, ["user_id", "item_block"], "left")
+    items = items.withColumn("user_block", every(last_user))
+
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
+        return _top_unbought(users, items, k)
+
+    keys = ["user_block", "item_block"]
+    best = users.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(score, "user_id int, item_id int, score double")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "item_id")
+    ranked = best.withColumn("recommendation_rank", F.row_number().over(order)).where(F.col("recommendation_rank") <= k)
+    return ranked.select("user_id", "item_id", "recommendation_rank", "score")
 
 
 def product_recommendations_collaborative(

@@ -137,9 +137,9 @@ def _brute_force_top(model, ratings, k):
     return expected
 
 
-@pytest.mark.parametrize("broadcast_limit", [models.BROADCAST_FACTORS_LIMIT, 0])
-def test_recommendations_equal_brute_force_top_k_unbought(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(models, "BROADCAST_FACTORS_LIMIT", broadcast_limit)
+@pytest.mark.parametrize("block", [models.SCORE_BLOCK, 4, 1])
+def test_recommendations_equal_brute_force_top_k_unbought(spark, monkeypatch, block):
+    monkeypatch.setattr(models, "SCORE_BLOCK", block)
     ratings = _ratings(spark).cache()
     model = models.fit_recommender(ratings, rank=4, max_iter=5)
     got = {}
