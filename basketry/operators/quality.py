@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import has_marker, is_cancelled_any, is_cancelled_strict, lag_hours
+from basketry.functions.columns import is_cancelled_any, is_cancelled_strict, lag_hours
 from basketry.functions.formatting import ratio
 from basketry.schema import (
     CANCEL_MARKER,
@@ -257,10 +257,6 @@ def tag_invalid_lines(raw: DataFrame, products: DataFrame) -> DataFrame:
     return tagged.select(*raw.columns, invalid_reason(products).alias("reason"))
 
 
-def has_cancel_marker(column: str = "transaction_no", marker: str = CANCEL_MARKER) -> F.Column:
-    return has_marker(column, marker)
-
-
 __all__ = [
     "RAW_COLUMNS",
     "cancelled_any",

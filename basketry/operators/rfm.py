@@ -48,17 +48,19 @@ def rfm_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     """Last purchase date, recency in days, purchases and spend per customer.
 
     A purchase is a distinct (transaction, date, customer); NULL customer is one
-    customer. `as_of` defaults to the latest transaction date of `sales`.
+    customer. `as_of` defaults to the latest transaction date of `sales`; the
+    customers are then checkpointed, as that date and the report both read them.
     """
-    purchases = transaction_totals(sales)
-    as_of_day = (
-        F.lit(as_of).cast("date") if as_of is not None else purchases.agg(F.max("transaction_date")).scalar()
-    )
-    per_customer = purchases.groupBy("customer_no").agg(
+    per_customer = transaction_totals(sales).groupBy("customer_no").agg(
         F.max("transaction_date").alias("last_active_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("transaction_amount").cast(MONEY).alias("monetary"),
     )
+    if as_of is None:
+        per_customer = per_customer.checkpoint()
+        as_of_day = per_customer.agg(F.max("last_active_date")).scalar()
+    else:
+        as_of_day = F.lit(as_of).cast("date")
     return per_customer.select(
         "customer_no",
         "last_active_date",

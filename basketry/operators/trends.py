@@ -156,13 +156,15 @@ def monthly_kpis(sales: DataFrame) -> DataFrame:
 
 def product_sales_ranking(sales: DataFrame) -> DataFrame:
     """Revenue, units, transactions and customers per product with a dense rank by
-    revenue (highest first, NULL revenue last), ranked without a single-task window."""
+    revenue (highest first, NULL revenue last), ranked without a single-task window.
+
+    The products are checkpointed, as the ranks and the report both read them."""
     products = sales.groupBy("product_no").agg(
         F.sum("amount").alias("revenue"),
         F.sum("quantity").alias("units"),
         F.countDistinct("transaction_no").alias("number_of_transactions"),
         F.countDistinct("customer_no").alias("number_of_customers"),
-    )
+    ).checkpoint()
     ranked = count_before(products, "revenue", "_higher", descending=True, distinct_values=True)
     return ranked.select(
         "product_no",

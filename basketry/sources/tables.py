@@ -151,8 +151,12 @@ def output_path(spark: SparkSession, job: str, source: str) -> str:
 
 def write_clean_table(sales: DataFrame, path: str) -> DataFrame:
     """Write the clean sales table partitioned by year_month, replacing any earlier
-    table there, and return it read back with the declared columns and types."""
-    sales.select(*CLEAN_COLUMNS).write.mode("overwrite").partitionBy("year_month").parquet(path)
+    table there, and return it read back with the declared columns and types.
+
+    Rows are gathered by month first, and large months split, so the number of
+    files follows the size of the data and not the number of tasks."""
+    by_month = sales.select(*CLEAN_COLUMNS).hint("rebalance", F.col("year_month"))
+    by_month.write.mode("overwrite").partitionBy("year_month").parquet(path)
     return read_clean_table(sales.sparkSession, path)
 
 
@@ -167,6 +171,7 @@ def write_raw_table(lines: DataFrame, path: str) -> DataFrame:
     spark = lines.sparkSession
     (
         lines.withColumn("transaction_month", year_month("transaction_date"))
+        .hint("rebalance", F.col("transaction_month"))
         .write.mode("overwrite")
         .partitionBy("transaction_month")
         .parquet(path)
