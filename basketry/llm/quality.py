@@ -4,7 +4,9 @@ A line that very many documents of one host carry is boilerplate, such as a
 menu or a licence notice. Lines are normalised (lower case, numbers as 0, white
 space collapsed) and hashed; the distinct documents with each line are counted
 for each host, copies of one text counting once. Lines above the limit are
-removed, and a document that loses most of its text that way is rejected.
+removed, and a document that loses most of its text that way is rejected. The
+limit is the same for hosts of every size; only lines of one or two words,
+which recur by chance, must also be in a share of the host's documents.
 
 Only hashes and lengths of lines are shuffled, never texts.
 """
@@ -24,11 +26,17 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-#: A line is boilerplate in more than this many documents of a host, and more than this share of them.
+#: A line is boilerplate in more than this many documents of a host.
 MIN_LINE_DOCUMENTS = 10
+#: A line of fewer than three words must also be in more than this share of them.
 MIN_LINE_SHARE = 0.001
 #: A document is rejected if less than this share of its characters remains.
 MIN_KEPT_SHARE = 0.5
+#: Three words with letters, or six characters of a script that is written without spaces.
+_SEVERAL_WORDS = (
+    r"^\P{L}*+(?:\p{L}\S*+\s\P{L}*+){2}\p{L}"
+    r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{6}"
+)
 _BLANKS = " \t\n\x0b\x0c\r"
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _SYMBOL = np.zeros(256, bool)
@@ -98,13 +106,16 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def _lines(text) -> F.Column:
-    """Position, hash and length of each line with a character that isn't white space."""
+    """Position, hash and length of each line with a character that isn't white space.
+
+    The last bit of a hash tells whether the line has several words.
+    """
     normalised = lambda line: F.regexp_replace(F.regexp_replace(F.lower(F.trim(line)), r"\d+", "0"), r"\s+", " ")
+    several = lambda line: line.rlike(_SEVERAL_WORDS).cast("long")
+    hashed = lambda line: F.xxhash64(normalised(line)).bitwiseAND(F.lit(-2)).bitwiseOR(several(line))
     lines = F.transform(
         F.split(text, "\n"),
-        lambda line, i: F.struct(
-            i.alias("position"), F.xxhash64(normalised(line)).alias("line"), F.length(F.trim(line)).alias("length")
-        ),
+        lambda line, i: F.struct(i.alias("position"), hashed(line).alias("line"), F.length(F.trim(line)).alias("length")),
     )
     return F.filter(lines, lambda line: line["length"] > 0)
 
@@ -127,16 +138,14 @@ def find_boilerplate(docs: DataFrame, host: str = "source") -> DataFrame:
     )
     found = texts.select("host", "text_key", F.inline("lines"))
     first = F.array_distinct(F.transform("lines", lambda line: line["line"]))
-    limits = texts.groupBy("host").agg(
-        F.greatest(F.lit(MIN_LINE_DOCUMENTS), F.count("*") * MIN_LINE_SHARE).alias("most")
-    )
+    limits = texts.groupBy("host").agg((F.count("*") * MIN_LINE_SHARE).alias("by_chance"))
     frequent = (
         texts.select("host", F.explode(first).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") > MIN_LINE_DOCUMENTS)
         .join(limits, "host")
-        .where("n > most")
+        .where("line & 1 = 1 or n > by_chance")
         .select("host", "line")
     )
     removed = (

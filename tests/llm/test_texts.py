@@ -80,6 +80,16 @@ def test_lines_of_many_documents_are_removed(spark):
             assert row.rest == row.text and row.kept  # a rare line; copies of one text count once
 
 
+def test_unrelated_documents_do_not_keep_a_notice(spark):
+    # Made-up pages: 12 of a host's 13,000 share a notice, in spaced words or not, and others a short line.
+    notice = {0: "All rights reserved", 1: "未经许可不得转载本站内容", 2: "Thanks"}
+    name = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(3))
+    rows = [(i, f"{notice[i % 3]}\n{name(i)}" if i < 36 else name(i), "a") for i in range(13_000)]
+    found = quality.find_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    expected = {hashlib.md5(text.encode()).hexdigest() for i, text, _ in rows[:36] if i % 3 < 2}
+    assert {r.text_key for r in found.collect()} == expected
+
+
 def test_tokens_equal_the_library(docs):
     vocabulary = queries.default_vocabulary()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY))
