@@ -32,6 +32,15 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def estimate_tokens(text: Column) -> Column:
+    """Pieces of up to five Latin letters or two digits, and every other character that isn't white space; 0 for NULL.
+
+    Grows with the length of a text in scripts without spaces and of encoded
+    data too, as the tokens of a vocabulary do.
+    """
+    return F.coalesce(F.regexp_count(text, F.lit(r"[A-Za-z]{1,5}|[0-9]{1,2}|\S")), F.lit(0)).cast("long")
+
+
 def source_weights(
     sources: DataFrame, budget: float, evenness: float = EVENNESS, max_repeats: float = MAX_REPEATS
 ) -> tuple[DataFrame, float]:
@@ -79,20 +88,23 @@ def mix_sources(
     max_repeats: float = MAX_REPEATS,
     block_tokens: int = BLOCK_TOKENS,
     seed: str = "mix",
+    tokens: Column | None = None,
 ) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, with their place in it.
 
-    Adds n_tokens (words of the text), pass (from 0), block and block_order;
-    reading by block, then block_order, gives the training order. Columns of
-    those names are replaced. The budget is `budget_share` of all tokens. A
+    Adds n_tokens, pass (from 0), block and block_order; reading by block, then
+    block_order, gives the training order. Columns of those names are replaced.
+    `tokens` is the number of tokens of each row, such as the column that
+    `bpe.count_tokens` adds; without it, `estimate_tokens` gives the number. The budget is `budget_share` of all tokens. A
     source's last document may exceed its part of the budget. Rows without a
-    source form one of their own. Texts without words cost nothing and come once.
+    source form one of their own. Texts without tokens cost nothing and come once.
     """
     columns = [c for c in docs.columns if c not in ("n_tokens", "pass", "block", "block_order")]
     own = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
+    counted = estimate_tokens(F.col("text")) if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long")
     rows = docs.select(
         *columns,
-        count_words(F.col("text")).alias("n_tokens"),
+        counted.alias("n_tokens"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
         own.alias("_key"),
     )

@@ -151,6 +151,17 @@ def test_mix_meets_weights_budget_and_repeats(spark):
     assert sorted(map(str, mixed[key].values.tolist())) == sorted(map(str, again[key].values.tolist()))
 
 
+def test_mix_weighs_texts_without_spaces(spark):
+    # Made-up sources of similar size; only one has spaces.
+    texts = {"spaced": "river " * 50, "unspaced": "河流" * 30, "encoded": "QmFzZTY0" * 40}
+    docs = spark.createDataFrame([(i, t, s) for i in range(40) for s, t in texts.items()], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs).groupBy("source").agg(F.sum("n_tokens").alias("n"), F.max("pass").alias("last")).collect()
+    taken = {r.source: r.n / sum(x.n for x in mixed) for r in mixed}
+    assert min(taken.values()) > 0.2 and max(r["last"] for r in mixed) <= 1
+    counted = mixing.mix_sources(docs.withColumn("n_tokens", F.lit(7)), tokens=F.col("n_tokens"))
+    assert {r.n_tokens for r in counted.collect()} == {7}
+
+
 def test_natural_shares_when_already_even(spark):
     sources = spark.createDataFrame([("a", 100), ("b", 100), ("c", 0)], "source string, tokens long")
     weighted, _ = mixing.source_weights(sources, 200.0)
