@@ -6,7 +6,8 @@ surrogate for the whole corpus, derived from a secret key: digits stay digits,
 letters stay letters of their script and case, and given names keep the gender
 that the form of address tells. So equal values stay equal (two texts about one
 person still are) and different values stay different: surrogates that clash
-with each other or with a real value are drawn again.
+with each other or with a real value are drawn again. A name found after a form
+of address is replaced wherever else its text has it as a whole word.
 
 Everything is a column expression or a join. Only texts with a finding are
 shuffled; the others pass through.
@@ -54,8 +55,11 @@ GIVEN_NAMES = {
 }
 ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 _ANY_TITLE = "|".join(title for titles in TITLES.values() for title in titles)
-_WORD = r"\p{Lu}(?:\p{Ll}+|\p{Lu}+)"
+_PART = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+"
+#: A name, such as Smith, McDonald, O'Brien or Smith-Jones.
+_WORD = rf"{_PART}(?:['’-]{_PART})*"
 _NAME = rf"(?:{_ANY_TITLE})\.? {_WORD}(?: {_WORD})?(?![\p{{L}}\p{{N}}])"
+_MENTION = rf"(?<![\p{{L}}\p{{M}}\p{{N}}]){_WORD}(?![\p{{L}}\p{{M}}\p{{N}}])"
 _EVERY = rf"(?<![0-9A-Za-z\p{{L}}\p{{N}}])(?:{'|'.join([*PATTERNS.values(), _NAME])})"
 #: Each match has a digit or one of these strings, which are much faster to look for.
 _SIGNS = ["@", "sk-", "AKIA", "ASIA", "gho_", "ghp_", "ghs_", "ghu_", *(t for titles in TITLES.values() for t in titles)]
@@ -153,9 +157,19 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
         drawn = judged.withColumn("attempt", F.col("attempt") + F.col("clash").cast("int")).select(*drawn.columns)
 
 
+def _rename(gap: Column, names: Column) -> Column:
+    """A text between matches with the known `names` (a map) replaced, and how many words that changed."""
+    known = lambda word: F.coalesce(names[word], F.array_join(F.transform(F.split(word, "-"), lambda part: F.coalesce(names[part], part)), "-"))
+    words = F.transform(F.regexp_extract_all(gap, F.lit(_MENTION), F.lit(0)), lambda word: F.struct(word.alias("old"), known(word).alias("new")))
+    text = F.array_join(F.zip_with(F.split(gap, _MENTION, -1), words, lambda rest, word: F.concat(rest, F.coalesce(word["new"], F.lit("")))), "")
+    return F.struct(text.alias("text"), F.size(F.filter(words, lambda word: word["old"] != word["new"])).alias("n"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with surrogates in `text`, and `n_replaced`, the number of places changed.
 
+    Each word of a name that is mentioned again without a form of address is a place of its own.
+
     The whole text is searched. NULL, empty and clean texts stay as they are,
     with 0. Rows with equal texts get equal texts. The same key gives the same
     surrogates as long as no new value clashes with them.
@@ -174,14 +188,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .select("text_key", "place", "part", "piece.kind", "piece.value").checkpoint()
     )
     surrogates = draw_surrogates(parts.where("kind is not null").select("kind", "value"), key)
-    replaced = parts.where("kind is not null").join(surrogates, ["kind", "value"]).select("text_key", "place", "part", F.col("surrogate").alias("value"))
+    drawn = parts.where("kind is not null").join(surrogates, ["kind", "value"])
+    replaced = drawn.select("text_key", "place", "part", F.col("surrogate").alias("value"))
+    # A word that is the name of several people stands for the first of them.
+    names = (
+        drawn.where("kind = 'family' or kind like 'given%'")
+        .groupBy("text_key", "value").agg(F.min_by("surrogate", F.struct("place", "part")).alias("surrogate"))
+        .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
+    )
     kept = parts.where("kind is null").select("text_key", "place", "part", "value")
     matches = (
         replaced.union(kept).groupBy("text_key", "place").agg(F.array_sort(F.collect_list(F.struct("part", "value"))).alias("parts"))
         .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("place", F.array_join(F.col("parts.value"), "").alias("value")))).alias("matches"))
     )
-    between = F.split("text", _EVERY, -1)
-    rebuilt = F.array_join(F.zip_with(between, F.col("matches.value"), lambda gap, match: F.concat(gap, F.coalesce(match, F.lit("")))), "")
-    changed = texts.join(matches, "text_key").select(F.col("text_key").alias("_key"), rebuilt.alias("_text"), F.size("matches").alias("n_replaced"))
+    unchanged = lambda gap: F.struct(gap.alias("text"), F.lit(0).alias("n"))
+    between = F.transform(F.split("text", _EVERY, -1), lambda gap: F.when(F.col("names").isNull(), unchanged(gap)).otherwise(_rename(gap, F.col("names"))))
+    rebuilt = F.array_join(F.zip_with("between", F.col("matches.value"), lambda gap, match: F.concat(gap["text"], F.coalesce(match, F.lit("")))), "")
+    n_replaced = F.size("matches") + F.aggregate("between", F.lit(0), lambda n, gap: n + gap["n"])
+    changed = (
+        texts.join(matches, "text_key").join(names, "text_key", "left").withColumn("between", between)
+        .select(F.col("text_key").alias("_key"), rebuilt.alias("_text"), n_replaced.alias("n_replaced"))
+    )
     rewritten = found.withColumn("_key", F.sha2("text", 256)).join(changed, "_key").withColumn("text", F.col("_text"))
     return clean.union(rewritten.select(*columns, "n_replaced"))

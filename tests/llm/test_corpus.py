@@ -130,6 +130,23 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.match(r"Господин [А-Я][а-я]+ [А-Я][а-я]{5}, card \d{4} \d{4} \d{4} \d{4}, token = \"[0-9a-f]{40}\"", found[2])
 
 
+def test_names_are_replaced_wherever_their_text_has_them(spark):
+    # Made-up people.
+    texts = [
+        "Mr John Smith came. John Smith's car, a Smithy and Smith-Brown; Smith left.",
+        "Mr McDonald, Mr O'Brien and Mrs Smith-Jones met; O'Brien's dog bit McDonald, not Smith-Jones.",
+        "John Smith is not known here, but 10.20.30.40 is.",
+    ]
+    rows = surrogates.replace_personal_data(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA), "key").collect()
+    found = {r.doc_id: (r.text, r.n_replaced) for r in rows}
+    given, family = re.match(r"Mr (\w+) (\w+) came", found[0][0]).groups()
+    assert found[0] == (f"Mr {given} {family} came. {given} {family}'s car, a Smithy and {family}-Brown; {family} left.", 5)
+    a, b, c = re.match(r"Mr (\w+), Mr (\w'\w+) and Mrs (\w+-\w+) met", found[1][0]).groups()
+    assert found[1] == (f"Mr {a}, Mr {b} and Mrs {c} met; {b}'s dog bit {a}, not {c}.", 6)
+    assert not {a, b, c, given, family} & {"McDonald", "O'Brien", "Smith-Jones", "John", "Smith"}
+    assert found[2][0].startswith("John Smith is not known here") and found[2][1] == 1
+
+
 def test_surrogates_are_distinct_even_where_a_format_is_full(spark):
     values = spark.createDataFrame([("phone", str(i)) for i in range(10)], "kind string, value string")
     drawn = [r.surrogate for r in surrogates.draw_surrogates(values, "key").collect()]
