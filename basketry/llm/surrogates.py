@@ -55,6 +55,12 @@ GIVEN_NAMES = {
 }
 ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 _ANY_TITLE = "|".join(title for titles in TITLES.values() for title in titles)
+#: Consonants, vowels and endings of given names made up when a list has no name left.
+SYLLABLES = {
+    "latin": ("bdfgklmnprstvz", "aeiou", {"male": "n", "female": "a", "any": "y"}),
+    "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"male": "н", "female": "а", "any": "и"}),
+    "greek": ("βγδζθκλμνπρστ", "αειοω", {"male": "ς", "female": "α", "any": "ι"}),
+}
 _PART = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+"
 #: A name, such as Smith, McDonald, O'Brien or Smith-Jones.
 _WORD = rf"{_PART}(?:['’-]{_PART})*"
@@ -63,6 +69,8 @@ _MENTION = rf"(?<![\p{{L}}\p{{M}}\p{{N}}]){_WORD}(?![\p{{L}}\p{{M}}\p{{N}}])"
 _EVERY = rf"(?<![0-9A-Za-z\p{{L}}\p{{N}}])(?:{'|'.join([*PATTERNS.values(), _NAME])})"
 #: Each match has a digit or one of these strings, which are much faster to look for.
 _SIGNS = ["@", "sk-", "AKIA", "ASIA", "gho_", "ghp_", "ghs_", "ghu_", *(t for titles in TITLES.values() for t in titles)]
+#: From this attempt on given names are made up, with a syllable more each time.
+MAKE_UP_FROM = 2
 #: From this attempt on surrogates grow by a character each time, in case a format has no value left.
 GROW_FROM = 8
 
@@ -125,7 +133,15 @@ def _drawn(key: str) -> tuple[Column, Column]:
     given = F.lit(None).cast("string")
     for script, genders in GIVEN_NAMES.items():
         for gender, names in genders.items():
-            chosen = F.get(F.array(*map(F.lit, names)), draw(F.lit(0), len(names)).cast("int"))
+            consonants, vowels, endings = SYLLABLES[script]
+            pick = lambda letters, i: F.substr(F.lit(letters), (draw(i, len(letters)) + 1).cast("int"), F.lit(1))
+            syllables = F.transform(
+                F.sequence(F.lit(1), F.greatest(F.lit(2), F.col("attempt") - MAKE_UP_FROM + 2)),
+                lambda i: F.concat(pick(consonants, 2 * i), pick(vowels, 2 * i + 1)),
+            )
+            made_up = F.initcap(F.concat(F.array_join(syllables, ""), F.lit(consonants[0] if gender != "male" else ""), F.lit(endings[gender])))
+            listed = F.get(F.array(*map(F.lit, names)), draw(F.lit(0), len(names)).cast("int"))
+            chosen = F.when(F.col("attempt") < MAKE_UP_FROM, listed).otherwise(made_up)
             given = F.when((F.col("script") == script) & (F.col("kind") == f"given {gender}"), chosen).otherwise(given)
     given = F.when(F.col("value") == F.upper("value"), F.upper(given)).otherwise(given)
     surrogate = F.when(F.col("kind").startswith("given"), given).when((F.col("kind") == "ip") & (F.col("attempt") < GROW_FROM), address).otherwise(plain)
@@ -136,8 +152,7 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct row of `values` (kind, value).
 
     No two values of a kind share one, and none equals a real value of its
-    kind. Given names are the exception: a name list is short, and the family
-    name tells people apart.
+    kind. Given names come from a list as long as it has free ones.
     """
     ends, surrogate = _drawn(key)
     values = values.distinct()
@@ -146,12 +161,9 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     rank = Window.partitionBy("kind", "surrogate").orderBy("attempt", "value")
     while True:
         now = drawn.withColumn("ends", ends).withColumns({"head": F.col("ends.head"), "tail": F.col("ends.tail")}).withColumn("surrogate", surrogate)
-        named = F.col("kind").startswith("given")
-        others = now.where(~named).withColumn("place", F.row_number().over(rank)).join(real, ["kind", "surrogate"], "left")
+        others = now.withColumn("place", F.row_number().over(rank)).join(real, ["kind", "surrogate"], "left")
         clash = (F.col("place") > 1) | F.col("real").isNotNull()
-        judged = others.withColumn("clash", clash).select(*drawn.columns, "surrogate", "clash").union(
-            now.where(named).select(*drawn.columns, "surrogate", F.lit(False))
-        ).checkpoint()
+        judged = others.withColumn("clash", clash).select(*drawn.columns, "surrogate", "clash").checkpoint()
         if not judged.where("clash").limit(1).count():
             return judged.select("kind", "value", "surrogate")
         drawn = judged.withColumn("attempt", F.col("attempt") + F.col("clash").cast("int")).select(*drawn.columns)

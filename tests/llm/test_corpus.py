@@ -147,6 +147,18 @@ def test_names_are_replaced_wherever_their_text_has_them(spark):
     assert found[2][0].startswith("John Smith is not known here") and found[2][1] == 1
 
 
+def test_given_names_stay_distinct_when_a_list_is_used_up(spark):
+    people = {
+        "given male": [*surrogates.GIVEN_NAMES["latin"]["male"], *(f"Name{chr(97 + i)}" for i in range(26)), "Пётр", "Νίκος"],
+        "given any": ["Αλέξης", "Ηλίας", "Kim"],
+    }
+    values = spark.createDataFrame([(k, n) for k, names in people.items() for n in names], "kind string, value string")
+    drawn = surrogates.draw_surrogates(values, "key").collect()
+    for kind, names in people.items():
+        own = [r.surrogate for r in drawn if r.kind == kind]
+        assert len(set(own)) == len(own) == len(names) and not set(own) & set(names)
+
+
 def test_surrogates_are_distinct_even_where_a_format_is_full(spark):
     values = spark.createDataFrame([("phone", str(i)) for i in range(10)], "kind string, value string")
     drawn = [r.surrogate for r in surrogates.draw_surrogates(values, "key").collect()]
