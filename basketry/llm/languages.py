@@ -6,12 +6,19 @@ labelled texts for each language; a model is the matrix of smoothed log
 probabilities, whose size depends on the number of languages only, so it is
 broadcast. A batch of texts is scored by looking up the rows of its n-grams and
 adding them up for each text.
+
+The posterior only compares the learned languages with each other. Whether a
+text is in any of them shows in its fit: how probable its letters are in the
+language found, against the range of that language's labelled texts.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +30,10 @@ BUCKETS = 1 << 16
 ORDERS = 3
 UNDETERMINED = "und"
 SLICE_CHARACTERS = 1_000_000
+#: What chance can take from the mean log probability of n trigrams, times the root of n.
+CHANCE = 8.0
+#: The share of a language's labelled texts that may lie below its range.
+BELOW_RANGE = 0.001
 _LETTER = regex.compile(r"\p{L}")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,8 +59,14 @@ def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def _ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Bucket of the n-gram that starts at each character, by order, and each text's first and last position.
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter or a mark on one."""
+    return np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(sys.maxunicode + 1)])
+
+
+def _ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket of the n-gram that starts at each character, by order, each text's first and last position, and the characters.
 
     Two line ends follow each text, so that no n-gram reaches the next one.
     """
@@ -64,7 +81,7 @@ def _ngrams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]
         run = (run + characters[order : order + n] + np.uint64(1)) * _FACTOR
         run ^= run >> np.uint64(29)
         buckets.append(((run * _FACTOR) >> np.uint64(48)).astype(np.int64) % BUCKETS)
-    return buckets, ends - lengths, ends - 2
+    return buckets, ends - lengths, ends - 2, characters
 
 
 def train(labelled: DataFrame) -> LanguageModel:
@@ -80,7 +97,7 @@ def train(labelled: DataFrame) -> LanguageModel:
                 total = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 documents[lang] = documents.get(lang, 0) + len(own)
                 for start, end in _slices(own):
-                    buckets, begin, stop = _ngrams(own[start:end])
+                    buckets, begin, stop, _ = _ngrams(own[start:end])
                     change = np.zeros(len(buckets[0]) + 1, np.int64)
                     np.add.at(change, begin, 1)
                     np.add.at(change, stop, -1)
@@ -113,9 +130,24 @@ def train(labelled: DataFrame) -> LanguageModel:
     )
 
 
-def _score(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Most likely language of each text and its posterior probability."""
-    buckets, begin, stop = _ngrams(texts)
+def _fit(model: LanguageModel, best: np.ndarray, trigrams: np.ndarray, begin: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Mean log probability of each text's trigrams of letters in its `best` language, plus what chance can take.
+
+    NaN for texts without three letters in a row. Digits and symbols don't count: they tell no language.
+    """
+    letter = _letters()[characters]
+    n = len(trigrams)
+    at = np.flatnonzero(letter[:n] & letter[1 : n + 1] & letter[2 : n + 2])
+    text = np.searchsorted(begin, at, side="right") - 1
+    count = np.bincount(text, minlength=len(begin))
+    total = np.bincount(text, model.log_probabilities[best[text], trigrams[at]], minlength=len(begin))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(count > 0, total / count + CHANCE / np.sqrt(count), np.nan)
+
+
+def _score(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Most likely language of each text, its posterior probability and the text's fit."""
+    buckets, begin, stop, characters = _ngrams(texts)
     scores = np.empty((len(texts), len(model.languages)))
     bounds = np.column_stack([begin, stop]).ravel()
     for k, of_bucket in enumerate(model.log_probabilities):
@@ -125,33 +157,54 @@ def _score(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarr
         scores[:, k] = np.where(stop > begin, np.add.reduceat(total, bounds)[::2], 0) + model.log_priors[k]
     best = scores.argmax(axis=1)  # ties: the first in alphabetical order
     scores -= scores.max(axis=1, keepdims=True)
-    return best, 1 / np.exp(scores).sum(axis=1)
+    return best, 1 / np.exp(scores).sum(axis=1), _fit(model, best, buckets[-1], begin, characters)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and `lang_score` (0 to 1, the posterior probability), replacing columns of those names.
+    """Add `lang_pred`, `lang_score` (0 to 1, the posterior probability) and `lang_fit`, replacing columns of those names.
+
+    `lang_fit` is the mean log probability of the text's trigrams of letters in
+    `lang_pred`, with an allowance for short texts; NULL if it has none.
 
     The whole `text` is scored. A text that is NULL or has no letter is `und`
     with score 0, and so is every text if the model has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("lang_pred", "lang_score")
+    kept = docs.drop("lang_pred", "lang_score", "lang_fit")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            found, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            found, score, fit = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
             known = [i for i, t in enumerate(texts) if t and model.languages and _LETTER.search(t)]
             for start, end in _slices([texts[i] for i in known]):
                 rows = known[start:end]
-                best, score[rows] = _score(model, [texts[i] for i in rows])
+                best, score[rows], fit[rows] = _score(model, [texts[i] for i in rows])
                 for i, k in zip(rows, best):
                     found[i] = model.languages[k]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.string()), pa.array(score)],
-                [*batch.schema.names, "lang_pred", "lang_score"],
+                [*batch.columns, pa.array(found, pa.string()), pa.array(score), pa.array(fit, from_pandas=True)],
+                [*batch.schema.names, "lang_pred", "lang_score", "lang_fit"],
             )
 
-    schema = kept.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
+    schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score"), F.lit(None).cast("double").alias("lang_fit")).schema
     return kept.mapInArrow(run, schema)
+
+
+def keep_learned(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """The rows of `docs` (text, lang) in a language of `model`, with the columns of `predict_languages`.
+
+    A text stays if its posterior is `min_score` or more and its fit lies in
+    the range of the texts labelled with the language found. One without three
+    letters in a row has no fit, and stays if it is labelled with that language.
+    """
+    found = predict_languages(docs, model)
+    agrees = F.col("lang").eqNullSafe(F.col("lang_pred"))
+    ranges = found.where(agrees).groupBy("lang_pred").agg(F.percentile_approx("lang_fit", BELOW_RANGE, 10_000).alias("_least"))
+    least = {r.lang_pred: r._least for r in ranges.collect() if r._least is not None}  # a row for each language
+    limit = F.lit(None).cast("double")
+    for lang, value in least.items():
+        limit = F.when(F.col("lang_pred") == lang, value).otherwise(limit)
+    fits = F.when(F.col("lang_fit").isNull(), agrees).otherwise(F.coalesce(F.col("lang_fit") >= limit, F.lit(False)))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score) & fits)

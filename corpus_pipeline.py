@@ -20,9 +20,8 @@ KEY_VARIABLE = "SURROGATE_KEY"
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled documents teach, and label them with it."""
     model = languages.train(docs)
-    found = languages.predict_languages(docs, model)
-    certain = (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return found.where(certain).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+    found = languages.keep_learned(docs, model, MIN_LANGUAGE_SCORE)
+    return found.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basketry.llm import bpe, languages, mixing, quality, queries
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -119,6 +120,25 @@ def test_language_of_odd_texts(docs):
         assert (row.lang_pred, row.lang_score) == (("xx", 1.0) if letters else ("und", 0.0))
 
 
+def test_texts_in_no_learned_language_are_rejected(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    taught = spark.read.parquet(f"{folder}/documents.parquet").select(corpus_pipeline.COLUMNS)
+    # Made-up sentences in languages that no document teaches, and random letters.
+    draw = random.Random(5)
+    strange = [
+        "Wczoraj wieczorem poszliśmy do kina, a potem wróciliśmy do domu piechotą.",
+        "Ieri sera siamo andati al cinema e poi siamo tornati a casa a piedi.",
+        "Вчера вечером мы ходили в кино, а потом вернулись домой пешком.",
+        "昨天晚上我们去看了电影，然后走路回家。",
+        *("".join(draw.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(n)) for n in range(40, 400, 20)),
+    ]
+    rows = [(-1 - i, t, None, "new", len(t)) for i, t in enumerate(strange)]
+    docs = taught.union(spark.createDataFrame(rows, taught.schema))
+    kept = [r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, folder).select("doc_id").collect()]
+    assert not [strange[-1 - i] for i in kept if i is not None and i < 0]
+    assert len(kept) >= 0.98 * taught.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_a_language_score_depends_on_its_text_alone(spark):
     rows = [(i, t * 3, l) for i, (t, l) in enumerate([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
