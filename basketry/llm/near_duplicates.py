@@ -6,8 +6,9 @@ similarity of 0.75 or more. The steps:
 1. Documents with equal sets form a class; only classes are compared.
 2. A signature of `SIGNATURE` min-hashes is taken of each set. Each of
    `COORDINATES` coordinates combines `COMBINED` of them, and a class is posted
-   under every coordinate-value pair. Linked sets share some pair with a
-   probability of all but about one in a million.
+   under every coordinate-value pair. Of a million pairs of sets at exactly
+   0.75, about 24 share none, and step 5 drops about 6; more alike sets are
+   missed less often.
 3. Each posting list is first joined with its most typical member only (a
    prefix of one), which links the bulk of a group of copies at linear cost.
 4. Then the members of joined lists that are still in different components are
