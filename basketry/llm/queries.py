@@ -11,9 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, fingerprints, language_model, languages, mixing, near_duplicates, quality, repeats, surrogates
+from basketry.llm import bpe, fingerprints, language_model, languages, mixing, near_duplicates, quality, repeats, surrogates, url_filter
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Hosts and paths whose pages are taken or left whatever their address says.
+ADDRESS_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +115,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable each document is from all others, under a bigram model."""
     return language_model.score_documents(_documents(spark, folder).select("doc_id", "text"))
+
+
+def address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used by its address, and the rule that decided, if one did."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_filter.judge_addresses(pages, ADDRESS_RULES).select("page_id", "host", "path", "rule", "verdict", "n_strict", "n_soft")
