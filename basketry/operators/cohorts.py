@@ -126,3 +126,53 @@ def customer_cumulative_spend(sales: DataFrame) -> DataFrame:
         F.sum("month_revenue").over(to_date).cast(MONEY).alias("cumulative_revenue"),
         F.count(F.lit(1)).over(to_date).alias("active_months_to_date"),
     )
+
+
+def monthly_revenue_bridge(sales: DataFrame) -> DataFrame:
+    """From each month's revenue to the next: what new, returning, growing, shrinking and lost customers add.
+
+    The previous month is the nearest earlier one with sales. A customer is new
+    in their first month, reactivated if they were active before but not in the
+    previous month, and lost to the month that follows one they bought in if
+    they don't buy in it. Parts that lower revenue are negative, so that the
+    previous revenue and all parts add up to the month's revenue. NULL amounts
+    count as 0; a NULL customer is one customer.
+
+    Each customer's months are compared with their own neighbours, so nobody is
+    joined to anybody, and the largest customer has one row for each month.
+    """
+    spend = sales.groupBy("customer_no", "year_month").agg(F.sum(F.coalesce("amount", F.lit(0))).cast(MONEY).alias("spend"))
+    in_order = Window.orderBy("year_month")
+    # One row for each calendar month with sales.
+    months = spend.groupBy("year_month").agg(F.sum("spend").cast(MONEY).alias("revenue"))
+    months = months.withColumns(
+        {
+            "previous": F.lag("year_month").over(in_order),
+            "next": F.lead("year_month").over(in_order),
+            "previous_revenue": F.coalesce(F.lag("revenue").over(in_order), F.lit(0)).cast(MONEY),
+        }
+    )
+    own = Window.partitionBy("customer_no").orderBy("year_month")
+    states = spend.select(
+        "*",
+        F.lag(F.struct("year_month", "spend")).over(own).alias("before"),
+        F.lead("year_month").over(own).alias("after"),
+    ).join(months.select("year_month", "previous", "next"), "year_month")
+    stayed = F.col("before.year_month").eqNullSafe(F.col("previous")) & F.col("before").isNotNull()
+    change = F.when(stayed, F.col("spend") - F.col("before.spend")).otherwise(F.col("spend"))
+    part = (
+        F.when(F.col("before").isNull(), "new_revenue")
+        .when(~stayed, "reactivated_revenue")
+        .when(change > 0, "expansion")
+        .otherwise("contraction")
+    )
+    lost = F.when(~F.col("after").eqNullSafe(F.col("next")), -F.col("spend"))
+    move = lambda month, name, value: F.struct(F.col(month).alias("year_month"), name.alias("part"), value.cast(MONEY).alias("value"))
+    moves = states.select(
+        F.inline(F.array(move("year_month", part, change), move("next", F.lit("lost_revenue"), lost)))
+    )
+    parts = ("new_revenue", "reactivated_revenue", "expansion", "contraction", "lost_revenue")
+    sums = moves.groupBy("year_month").agg(*[F.sum(F.when(F.col("part") == p, F.col("value"))).alias(p) for p in parts])
+    return months.join(sums, "year_month").select(
+        "year_month", "previous_revenue", *[F.coalesce(p, F.lit(0)).cast(MONEY).alias(p) for p in parts], "revenue"
+    )

@@ -581,3 +581,67 @@ SELECT {RAW}, lag_hours FROM (
   SELECT *, (epoch_us(loaded_at) - epoch_us(CAST(transaction_date AS TIMESTAMP))) / 3600000000.0 AS lag_hours
   FROM shop_lines)
 WHERE transaction_date IS NULL OR lag_hours > 168"""
+
+MATCH_CANCELLATIONS_TO_SALES_SQL = _with(
+    DEDUPLICATED_CTE,
+    "cancelled AS (SELECT *, row_number() OVER () AS id FROM dedup WHERE transaction_no ILIKE '%C%' AND quantity <= 0)",
+    "sold AS (SELECT *, true AS found FROM dedup WHERE quantity > 0 AND (transaction_no NOT ILIKE '%C%' OR transaction_no IS NULL))",
+    """matched AS (SELECT c.*, s.found, s.transaction_no AS sale_transaction_no, s.transaction_date AS sale_date, s.quantity AS sale_quantity,
+    row_number() OVER (PARTITION BY c.id ORDER BY s.quantity = -c.quantity DESC NULLS LAST, s.transaction_date DESC NULLS LAST,
+      s.quantity, s.transaction_no DESC NULLS LAST) AS place
+  FROM cancelled c LEFT JOIN sold s ON s.customer_no = c.customer_no AND s.product_no = c.product_no
+    AND s.transaction_date <= c.transaction_date AND s.quantity >= -c.quantity)""",
+) + """
+SELECT transaction_no, transaction_date, customer_no, product_no, quantity, found IS NOT NULL AS matched,
+  sale_transaction_no, sale_date, sale_quantity, transaction_date - sale_date AS days_to_cancellation
+FROM matched WHERE place = 1"""
+
+FOLLOW_UP_PURCHASE_RULES_SQL = _with(
+    CLEAN_SALES_CTE,
+    "bought AS (SELECT DISTINCT customer_no, product_no, transaction_date AS day FROM clean WHERE customer_no IS NOT NULL AND product_no IS NOT NULL)",
+    "opened AS (SELECT customer_no, product_no, min(day) AS day FROM bought GROUP BY ALL)",
+    "n AS (SELECT count(DISTINCT customer_no) AS total_customers FROM bought)",
+    "items AS (SELECT product_no, count(*) AS customers FROM opened GROUP BY ALL)",
+    """pairs AS (SELECT a.product_no AS antecedent, b.product_no AS consequent, count(DISTINCT a.customer_no) AS frequency
+  FROM opened a JOIN bought b ON a.customer_no = b.customer_no AND a.product_no <> b.product_no AND b.day > a.day GROUP BY ALL)""",
+) + """
+SELECT antecedent, consequent, frequency, frequency / a.customers AS confidence,
+  CAST(frequency * total_customers AS DOUBLE) / (a.customers * b.customers) AS lift,
+  a.customers AS antecedent_customers, b.customers AS consequent_customers, total_customers
+FROM pairs, n JOIN items a ON a.product_no = antecedent JOIN items b ON b.product_no = consequent
+WHERE a.customers * 20 >= total_customers AND b.customers * 20 >= total_customers AND frequency * 50 >= total_customers
+  AND frequency * 2 >= a.customers AND frequency * total_customers > a.customers * b.customers"""
+
+_ALL_COUNTRIES_CTE = CLEAN_SALES_CTE.replace(" AND country = 'United Kingdom'", "")
+
+PRODUCT_AFFINITY_BY_COUNTRY_SQL = _with(
+    _ALL_COUNTRIES_CTE,
+    """b AS (SELECT DISTINCT country, transaction_no, product_no FROM clean
+  WHERE country IS NOT NULL AND transaction_no IS NOT NULL AND product_no IS NOT NULL)""",
+    "n AS (SELECT country, count(DISTINCT transaction_no) AS n FROM b GROUP BY ALL)",
+    "items AS (SELECT country, product_no, count(*) AS c FROM b GROUP BY ALL)",
+    """pairs AS (SELECT x.country, x.product_no AS antecedent, y.product_no AS consequent, count(*) AS frequency
+  FROM b x JOIN b y ON x.country = y.country AND x.transaction_no = y.transaction_no AND x.product_no <> y.product_no GROUP BY ALL)""",
+) + """
+SELECT p.country, antecedent, consequent, frequency, frequency / i.c AS confidence,
+  CAST(frequency * n AS DOUBLE) / (i.c * j.c) AS lift, CAST(frequency * n - i.c * j.c AS DOUBLE) / (n * n) AS leverage,
+  i.c AS antecedent_count, j.c AS consequent_count, n AS total_transactions
+FROM pairs p JOIN n ON n.country = p.country
+JOIN items i ON i.country = p.country AND i.product_no = antecedent JOIN items j ON j.country = p.country AND j.product_no = consequent
+WHERE frequency * 50 >= n AND i.c * 20 >= n AND j.c * 20 >= n AND frequency * 2 >= i.c AND frequency * n > i.c * j.c"""
+
+MONTHLY_REVENUE_BRIDGE_SQL = _with(
+    CLEAN_SALES_CTE,
+    "spend AS (SELECT coalesce('c' || customer_no, '') AS who, year_month, sum(coalesce(amount, 0)) AS s FROM clean GROUP BY ALL)",
+    "months AS (SELECT year_month, lag(year_month) OVER (ORDER BY year_month) AS previous FROM (SELECT DISTINCT year_month FROM spend))",
+    """changes AS (SELECT m.year_month, coalesce(a.s, 0) AS old, coalesce(b.s, 0) AS new, a.who IS NOT NULL AS was, b.who IS NOT NULL AS is_now,
+    EXISTS (SELECT 1 FROM spend e WHERE e.who = p.who AND e.year_month < m.year_month) AS known
+  FROM months m CROSS JOIN (SELECT DISTINCT who FROM spend) p
+  LEFT JOIN spend a ON a.who = p.who AND a.year_month = m.previous LEFT JOIN spend b ON b.who = p.who AND b.year_month = m.year_month)""",
+) + """
+SELECT year_month, sum(old) AS previous_revenue, coalesce(sum(new) FILTER (NOT known), 0) AS new_revenue,
+  coalesce(sum(new) FILTER (known AND NOT was), 0) AS reactivated_revenue,
+  coalesce(sum(new - old) FILTER (was AND is_now AND new > old), 0) AS expansion,
+  coalesce(sum(new - old) FILTER (was AND is_now AND new < old), 0) AS contraction,
+  coalesce(-sum(old) FILTER (was AND NOT is_now), 0) AS lost_revenue, sum(new) AS revenue
+FROM changes GROUP BY year_month"""

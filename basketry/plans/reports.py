@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, basket, cleaning, cohorts, metrics, models, quality, rfm, trends
+from basketry.operators import approx, basket, cleaning, cohorts, follow_up, markets, metrics, models, quality, returns, rfm, trends
 from basketry.plans import jobs
 from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_products, read_table_lines, table_path
 
@@ -106,6 +106,11 @@ def split_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.filter((F.col("date_count") >= 2) | (F.col("customer_count") >= 2))
 
 
+def match_cancellations_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cancellation with the sale that it most likely reverses, if there is one."""
+    return returns.match_cancellations_to_sales(deduplicate_lines(spark, tables_dir))
+
+
 # Order and customer metrics.
 
 
@@ -375,6 +380,21 @@ def sampled_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx.sampled_association_rules(clean_lines(spark, tables_dir))
 
 
+def follow_up_purchase_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers buy on a later day after buying another one."""
+    return follow_up.follow_up_purchase_rules(clean_lines(spark, tables_dir))
+
+
+def product_affinity_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-sell rules of each country's own baskets."""
+    return markets.product_affinity_by_country(cleaning.clean_sales(raw_lines(spark, tables_dir), country=None))
+
+
+def monthly_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue change by new, reactivated, growing, shrinking and lost customers."""
+    return cohorts.monthly_revenue_bridge(clean_lines(spark, tables_dir))
+
+
 # Predictive reports.
 
 
