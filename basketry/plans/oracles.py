@@ -556,12 +556,29 @@ WHERE transaction_no IS NULL OR transaction_date IS NULL OR product_no IS NULL O
    OR product_no NOT IN (SELECT product_no FROM product_list)"""
 
 # Clean sales over both deliveries together.
-INCREMENTAL_CLEAN_UPSERT_SQL = _with(
-    CLEAN_SALES_CTE.replace(
-        "FROM shop_lines WHERE quantity > 0",
-        f"FROM (SELECT {RAW} FROM shop_lines UNION ALL SELECT {RAW} FROM shop_line_updates) WHERE quantity > 0",
-    )
-) + "SELECT * FROM clean"
+_BOTH_DELIVERIES_CTE = CLEAN_SALES_CTE.replace(
+    "FROM shop_lines WHERE quantity > 0",
+    f"FROM (SELECT {RAW} FROM shop_lines UNION ALL SELECT {RAW} FROM shop_line_updates) WHERE quantity > 0",
+)
+INCREMENTAL_CLEAN_UPSERT_SQL = _with(_BOTH_DELIVERIES_CTE) + "SELECT * FROM clean"
+
+_BEFORE_AND_AFTER_CTES = (CLEAN_SALES_CTE.replace("clean AS", "old AS"), _BOTH_DELIVERIES_CTE.replace("clean AS", "new AS"))
+
+PUBLISH_CLEAN_SALES_VERSION_SQL = _with(*_BEFORE_AND_AFTER_CTES) + """
+SELECT 'removed' AS change, * FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
+UNION ALL SELECT 'added' AS change, * FROM (SELECT * FROM new EXCEPT SELECT * FROM old)"""
+
+_MONTHLY_FIGURES = """SELECT year_month, coalesce(sum(amount), 0) AS revenue, count(DISTINCT transaction_no) AS transactions,
+  count(DISTINCT customer_no) AS customers FROM"""
+
+REFRESH_REPORTS_AFTER_DELIVERY_SQL = _with(
+    *_BEFORE_AND_AFTER_CTES, f"a AS ({_MONTHLY_FIGURES} old GROUP BY ALL)", f"b AS ({_MONTHLY_FIGURES} new GROUP BY ALL)"
+) + """
+SELECT year_month, coalesce(a.revenue, 0) AS revenue_before, coalesce(b.revenue, 0) AS revenue_after,
+  coalesce(b.revenue, 0) - coalesce(a.revenue, 0) AS revenue_change,
+  coalesce(a.transactions, 0) AS transactions_before, coalesce(b.transactions, 0) AS transactions_after,
+  coalesce(a.customers, 0) AS customers_before, coalesce(b.customers, 0) AS customers_after
+FROM a FULL JOIN b USING (year_month)"""
 
 STREAMING_CLEAN_SALES_SQL = BUILD_CLEAN_SALES_SQL
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import approx, basket, cleaning, cohorts, follow_up, markets, metrics, models, quality, returns, rfm, trends
-from basketry.plans import jobs
+from basketry.plans import deliveries, jobs
 from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_products, read_table_lines, table_path
+from basketry.sources.versions import VersionedTables
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,9 +462,27 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.publish_reports(raw_lines(spark, tables_dir), output_path(spark, "reports", tables_dir))
 
 
+def _two_deliveries(spark: SparkSession, tables_dir: str, job: str, derive=None) -> tuple[VersionedTables, int, int]:
+    """Tables published from `shop_lines` alone, then with `shop_line_updates` merged in, and both versions."""
+    tables = VersionedTables(spark, output_path(spark, job, tables_dir))
+    first = deliveries.start_tables(raw_lines(spark, tables_dir), tables, derive=derive)
+    updates = read_table_lines(spark, tables_dir, LINE_UPDATES)
+    return tables, first, deliveries.apply_delivery(updates, tables, derive=derive)
+
+
 def incremental_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge a later delivery into the table so it equals a rebuild over both."""
-    base = output_path(spark, "incremental_clean_sales", tables_dir)
-    layout = jobs.CleanTableLayout(survivors=f"{base}/survivors", clean=f"{base}/clean")
-    jobs.start_incremental(raw_lines(spark, tables_dir), layout)
-    return jobs.apply_delivery(read_table_lines(spark, tables_dir, LINE_UPDATES), layout)
+    """Merge a later delivery into the table so it equals a full rebuild over both."""
+    tables, _, latest = _two_deliveries(spark, tables_dir, "incremental_clean_sales")
+    return tables.read(deliveries.CLEAN, latest)
+
+
+def publish_clean_sales_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean sales anew after a later delivery, and list the rows that changed."""
+    tables, first, latest = _two_deliveries(spark, tables_dir, "clean_sales_versions")
+    return tables.changes(deliveries.CLEAN, first, latest)
+
+
+def refresh_reports_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the clean sales and all standard reports up to date with a later delivery, and compare each month's figures."""
+    tables, first, latest = _two_deliveries(spark, tables_dir, "refreshed_reports", deliveries.derive_reports)
+    return deliveries.compare_figures(tables, first, latest)

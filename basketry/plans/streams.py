@@ -10,75 +10,52 @@ checkpoint: lines already processed are neither lost nor counted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import jobs
+from basketry.plans import deliveries
 from basketry.schema import RAW_COLUMNS
-from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_clean_table, read_table_lines
+from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_table_lines
+from basketry.sources.versions import VersionedTables
 from basketry.streaming import lines as streaming
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists; loading it as binary files only lists it."""
-    try:
-        spark.read.format("binaryFile").load(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def _table_stream(spark: SparkSession, tables_dir: str, name: str = LINES) -> DataFrame:
     # A pattern finds the table both as one file and as a folder of part files.
     return streaming.lines_stream(spark, f"{tables_dir}/{name}.parque[t]")
 
 
-def _maintained(spark: SparkSession, tables_dir: str, job: str) -> tuple[streaming.MaintainedTables, str]:
+def _maintain(spark: SparkSession, tables_dir: str, job: str) -> VersionedTables:
     base = output_path(spark, job, tables_dir)
-    tables = streaming.MaintainedTables(
-        survivors=f"{base}/survivors",
-        clean=f"{base}/clean",
-        monthly_revenue=f"{base}/monthly_revenue",
-        customer_rfm=f"{base}/customer_rfm",
-    )
-    return tables, f"{base}/checkpoint"
-
-
-def _maintain(spark: SparkSession, tables_dir: str, job: str) -> streaming.MaintainedTables:
-    tables, checkpoint = _maintained(spark, tables_dir, job)
-    streaming.maintain_clean_sales(_table_stream(spark, tables_dir), tables, checkpoint).awaitTermination()
+    tables = VersionedTables(spark, f"{base}/tables")
+    streaming.maintain_clean_sales(_table_stream(spark, tables_dir), tables, f"{base}/checkpoint").awaitTermination()
     return tables
 
 
 def streaming_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw lines into a maintained clean sales table and return the table."""
-    tables = _maintain(spark, tables_dir, "streaming_clean_sales")
-    return read_clean_table(spark, tables.clean)
+    return _maintain(spark, tables_dir, "streaming_clean_sales").read(deliveries.CLEAN)
 
 
 def streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw lines and return the monthly revenue kept up to date from them."""
-    tables = _maintain(spark, tables_dir, "streaming_monthly_revenue")
-    return streaming.read_monthly_revenue(spark, tables.monthly_revenue)
+    months = _maintain(spark, tables_dir, "streaming_monthly_revenue").read(streaming.MONTHLY_REVENUE)
+    return months.select("year_month", "revenue", "number_of_transactions", "number_of_customers")
 
 
 def streaming_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw lines and return each customer's recency, frequency and spend kept from them."""
-    tables = _maintain(spark, tables_dir, "streaming_customer_rfm")
-    return spark.read.parquet(tables.customer_rfm).select(
-        "customer_no", "last_active_date", "recency", "frequency", "monetary"
-    )
+    return streaming.customer_rfm(_maintain(spark, tables_dir, "streaming_customer_rfm").read(streaming.CUSTOMER_MONTHS))
 
 
 def streaming_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table of the first delivery, then the later delivery streamed into it."""
-    tables, checkpoint = _maintained(spark, tables_dir, "streaming_updates_merge")
-    if not _path_exists(spark, checkpoint):
-        jobs.start_incremental(read_table_lines(spark, tables_dir), tables.layout)
-    streaming.maintain_clean_sales(
-        _table_stream(spark, tables_dir, LINE_UPDATES), tables, checkpoint
-    ).awaitTermination()
-    return read_clean_table(spark, tables.clean)
+    base = output_path(spark, "streaming_updates_merge", tables_dir)
+    tables = VersionedTables(spark, f"{base}/tables")
+    if not tables.latest():
+        deliveries.start_tables(read_table_lines(spark, tables_dir), tables)
+    updates = _table_stream(spark, tables_dir, LINE_UPDATES)
+    streaming.merge_deliveries(updates, tables, f"{base}/checkpoint").awaitTermination()
+    return tables.read(deliveries.CLEAN)
 
 
 def streaming_cancellation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,28 +6,28 @@ folder and can be stopped and restarted at any point.
 
 * Stateless routing (cancellation alerts, late-line quarantine) writes to
   file sinks, whose commit log makes every file visible exactly once.
-* Jobs that maintain the clean table merge each micro-batch with
-  `basketry.plans.jobs.apply_delivery`. That merge is idempotent: replaying a
-  batch after a failure finishes what was left open. Only the months a batch
-  touches are rewritten, and the tables derived from the clean table (monthly
-  revenue, customer RFM) are refreshed from it with each batch.
+* The clean table is maintained from state that the stream keeps: for each key,
+  the line that comes first in the dedup order and the months in which lines of
+  the key were offered. A micro-batch updates the keys that it delivers, and the
+  table is rewritten only in the months of lines that really changed. No batch
+  is joined to the history of all lines.
+* Everything derived from the clean table changes with it in one version, and
+  replaying a batch after a failure gives the same version again.
 * The event-time report uses a watermark, so its state stays bounded and
   windows are emitted once the watermark passes them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.functions.columns import is_cancelled_any, lag_hours
-from basketry.operators import cleaning, rfm
-from basketry.plans.jobs import CleanTableLayout, SURVIVOR_SCHEMA, apply_delivery, replace_months
-from basketry.schema import CLEAN_SCHEMA, DEFAULT_BEFORE, DEFAULT_COUNTRY, RAW_COLUMNS, RAW_SCHEMA
-from basketry.sources.tables import read_clean_table
+from basketry.functions.columns import is_cancelled_any, lag_hours, year_month
+from basketry.operators import cleaning, metrics
+from basketry.plans import deliveries
+from basketry.schema import CLEAN_SCHEMA, DEDUP_KEYS, DEDUP_ORDER, DEFAULT_BEFORE, DEFAULT_COUNTRY, MONEY, RAW_COLUMNS, RAW_SCHEMA
+from basketry.sources.versions import Draft, VersionedTables
 
 
 def lines_stream(
@@ -98,26 +98,7 @@ def late_line_routing(
 
 # Maintained clean table and the tables derived from it.
 
-
-@dataclass(frozen=True)
-class MaintainedTables:
-    """Folders of the tables kept up to date by `maintain_clean_sales`."""
-
-    survivors: str
-    clean: str
-    monthly_revenue: str | None = None
-    customer_rfm: str | None = None
-
-    @property
-    def layout(self) -> CleanTableLayout:
-        return CleanTableLayout(survivors=self.survivors, clean=self.clean)
-
-
-def ensure_tables(spark: SparkSession, tables: MaintainedTables) -> None:
-    """Create the empty survivor and clean tables if they do not exist yet."""
-    for path, schema in ((tables.survivors, SURVIVOR_SCHEMA), (tables.clean, CLEAN_SCHEMA)):
-        # "ignore" leaves an existing table as it is.
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("year_month").parquet(path)
+MONTHLY_REVENUE, CUSTOMER_MONTHS = "monthly_revenue", "customer_months"
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
@@ -129,46 +110,123 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def _refresh(spark: SparkSession, tables: MaintainedTables, months: list) -> None:
-    clean = read_clean_table(spark, tables.clean)
-    if tables.monthly_revenue and months:
-        dated = [m for m in months if m is not None]
-        replace_months(monthly_revenue(clean.filter(F.col("year_month").isin(dated))), tables.monthly_revenue, dated)
-    if tables.customer_rfm and months:
-        rfm.rfm_metrics(clean).write.mode("overwrite").parquet(tables.customer_rfm)
+def customer_months(sales: DataFrame) -> DataFrame:
+    """Purchases and spend of each customer in each month, from which RFM values add up."""
+    purchases = metrics.transaction_totals(sales).withColumn("year_month", year_month("transaction_date"))
+    return purchases.groupBy("customer_no", "year_month").agg(
+        F.max("transaction_date").alias("last_active_date"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("transaction_amount").cast(MONEY).alias("monetary"),
+    )
+
+
+def customer_rfm(months: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every customer from `customer_months`, as of the latest purchase of all."""
+    customers = months.groupBy("customer_no").agg(
+        F.max("last_active_date").alias("last_active_date"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").cast(MONEY).alias("monetary"),
+    )
+    latest = months.agg(F.max("last_active_date")).scalar()
+    return customers.select(
+        "customer_no", "last_active_date", F.datediff(latest, "last_active_date").alias("recency"), "frequency", "monetary"
+    )
+
+
+def derive_monthly(draft: Draft, months: list[str] | None = None) -> None:
+    """Write the tables derived from the draft's clean sales, for the given months or all of them."""
+    sales = draft.read(deliveries.CLEAN)
+    if months is not None:
+        sales = sales.where(F.col("year_month").isin([m for m in months if m is not None]))
+    draft.write_months(MONTHLY_REVENUE, monthly_revenue(sales), months)
+    draft.write_months(CUSTOMER_MONTHS, customer_months(sales), months)
+
+
+def _ensure_tables(tables: VersionedTables) -> None:
+    """Publish the clean table without rows if there is none yet."""
+    if not tables.latest():
+        draft = tables.draft()
+        draft.write_months(deliveries.CLEAN, tables.spark.createDataFrame([], CLEAN_SCHEMA))
+        derive_monthly(draft)
+        draft.publish()
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """For each key of a stream of lines, the `first` in the dedup order and the `months` offered."""
+    return (
+        cleaning.drop_cancellations(lines)
+        .groupBy(*DEDUP_KEYS)
+        .agg(F.min(F.struct(*DEDUP_ORDER)).alias("first"), F.collect_set(year_month("transaction_date")).alias("months"))
+    )
+
+
+def _update_clean(changed: DataFrame, tables: VersionedTables, before: str, country: str | None) -> None:
+    """Bring the clean table up to date with the keys of a batch, as `_first_lines` gives them."""
+    draft = tables.draft()
+    clean = draft.read(deliveries.CLEAN)
+    changed = changed.persist()
+    try:
+        offered = [r[0] for r in changed.select(F.explode("months")).distinct().collect()]  # calendar months
+        now = cleaning.enrich_sales(cleaning.restrict_scope(changed.select(*DEDUP_KEYS, "first.*"), before, country))
+        keys = changed.select(*[F.col(k).alias(f"changed_{k}") for k in DEDUP_KEYS])
+        of_batch = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in DEDUP_KEYS]
+        possible = clean.where(F.col("year_month").isin(offered))
+        held = possible.join(keys, of_batch, "left_semi")
+        moved = now.exceptAll(held).union(held.exceptAll(now))
+        months = [r.year_month for r in moved.select("year_month").distinct().collect()]
+        if months:
+            in_months = F.col("year_month").isin(months)
+            kept = clean.where(in_months).join(keys, of_batch, "left_anti")
+            draft.write_months(deliveries.CLEAN, kept.unionByName(now.where(in_months)), months)
+            derive_monthly(draft, months)
+            draft.publish()
+    finally:
+        changed.unpersist()
 
 
 def maintain_clean_sales(
     lines: DataFrame,
-    tables: MaintainedTables,
+    tables: VersionedTables,
     checkpoint: str,
-    before: str | None = DEFAULT_BEFORE,
+    before: str = DEFAULT_BEFORE,
     country: str | None = DEFAULT_COUNTRY,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the clean table equal to a batch rebuild over every line streamed so far.
 
-    Each micro-batch is merged with `apply_delivery`; a late line that comes
-    first in the dedup order replaces the held line of its key. Monthly revenue
-    is refreshed for the months the batch touched; customer RFM, whose recency
-    depends on the latest date of all lines, is recomputed from the clean table.
+    A late line that comes first in the dedup order replaces the held line of
+    its key, whatever the batches. Monthly revenue and the customers' months are
+    kept with it. `before` is a date: with None, undated lines of a stream
+    would have no month to be kept in, and are left out.
     """
-    spark = lines.sparkSession
-    ensure_tables(spark, tables)
+    _ensure_tables(tables)
+    dated = lines.where(F.col("transaction_date").isNotNull()) if before is None else lines
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_delivery(
-            batch, tables.layout, before, country, refresh=lambda months: _refresh(batch.sparkSession, tables, months)
-        )
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _update_clean(batch, tables, before, country)
 
-    return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
+    writer = _first_lines(lines).writeStream.outputMode("update").foreachBatch(update)
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
-def read_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    schema = "revenue decimal(33,2), number_of_transactions bigint, number_of_customers bigint, year_month string"
-    return spark.read.schema(schema).parquet(path).select(
-        "year_month", "revenue", "number_of_transactions", "number_of_customers"
-    )
+def merge_deliveries(
+    lines: DataFrame,
+    tables: VersionedTables,
+    checkpoint: str,
+    before: str | None = DEFAULT_BEFORE,
+    country: str | None = DEFAULT_COUNTRY,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Merge streamed lines into tables that `deliveries.start_tables` made from earlier ones.
+
+    The stream has no state of those earlier lines, so each micro-batch is
+    merged like a delivery of its own.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        deliveries.apply_delivery(batch, tables, before, country)
+
+    return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
 
 
 def daily_revenue_watermarked(

@@ -1,13 +1,17 @@
 """Merged deliveries equal a rebuild, streams read every file, and ingest names a bad file's column."""
 
+import glob
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from basketry.plans import jobs, streams
+from basketry.plans import deliveries, jobs, streams
+from basketry.sources import versions
 from basketry.sources.tables import SchemaMismatch, read_lines
+from basketry.sources.versions import VersionedTables
 from basketry.streaming import lines as streaming
 from support import line, lines_frame
 
@@ -33,32 +37,80 @@ def rebuilt(spark, scratch_dir):
     return content(jobs.build_clean_table(lines_frame(spark, FIRST + LATER), f"{scratch_dir}/rebuilt"))
 
 
-def test_emptied_months_and_lines_out_of_scope(spark, scratch_dir, rebuilt):
-    layout = jobs.CleanTableLayout(f"{scratch_dir}/survivors", f"{scratch_dir}/clean")
-    jobs.start_incremental(lines_frame(spark, FIRST), layout)
-    assert content(jobs.apply_delivery(lines_frame(spark, LATER), layout)) == rebuilt
-    assert content(jobs.apply_delivery(lines_frame(spark, LATER), layout)) == rebuilt
+def derive_copy(draft, months):
+    draft.write("copy", draft.read(deliveries.CLEAN))
 
 
-@pytest.mark.parametrize("writes", [0, 1, 2])
-def test_a_merge_that_stopped_is_finished_by_the_next(spark, scratch_dir, rebuilt, monkeypatch, writes):
-    layout = jobs.CleanTableLayout(f"{scratch_dir}/survivors", f"{scratch_dir}/clean")
-    jobs.start_incremental(lines_frame(spark, FIRST), layout)
-    refreshed, done, write = [], [], jobs.replace_months
+@pytest.fixture()
+def tables(spark, scratch_dir):
+    tables = VersionedTables(spark, f"{scratch_dir}/tables")
+    deliveries.start_tables(lines_frame(spark, FIRST), tables, derive=derive_copy)
+    return tables
+
+
+def files(folder):
+    return {path: os.path.getmtime(path) for path in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_emptied_months_and_lines_out_of_scope(spark, tables, rebuilt):
+    assert deliveries.apply_delivery(lines_frame(spark, LATER), tables) == 2
+    assert content(tables.read(deliveries.CLEAN)) == rebuilt
+    before = files(tables.root)
+    assert deliveries.apply_delivery(lines_frame(spark, LATER), tables) == 2
+    assert content(tables.read(deliveries.CLEAN)) == rebuilt
+    assert files(tables.root) == before
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_a_merge_that_stopped_leaves_the_last_version_and_is_finished_by_the_next(spark, tables, rebuilt, monkeypatch, writes):
+    old = content(tables.read(deliveries.CLEAN))
+    done = []
+
+    def stopping(write):
+        def stops(draft, *arguments):
+            if len(done) == writes:
+                # A write that breaks off has some of its months in place.
+                lines_frame(spark, FIRST).write.parquet(f"{tables.root}/{deliveries.CLEAN}/version={draft.version}/year_month=2019-02")
+                raise RuntimeError("stopped")
+            done.append(1)
+            return write(draft, *arguments)
 
-    def stops(*arguments):
-        if len(done) == writes:
-            raise RuntimeError("stopped")
-        done.append(1)
-        write(*arguments)
+        return stops
 
     with monkeypatch.context() as patch:
-        patch.setattr(jobs, "replace_months", stops)
-        if writes < 2:
-            with pytest.raises(RuntimeError):
-                jobs.apply_delivery(lines_frame(spark, LATER), layout)
-    assert content(jobs.apply_delivery(lines_frame(spark, LATER), layout, refresh=refreshed.extend)) == rebuilt
-    assert {"2019-05", "2019-03", "2019-06", "2019-02"} == set(refreshed)
+        for name in ("write", "write_months", "publish"):
+            patch.setattr(versions.Draft, name, stopping(getattr(versions.Draft, name)))
+        with pytest.raises((RuntimeError, AnalysisException)):
+            deliveries.apply_delivery(lines_frame(spark, LATER), tables, derive=derive_copy)
+    assert tables.latest() == 1 and content(tables.read(deliveries.CLEAN)) == old
+    deliveries.apply_delivery(lines_frame(spark, LATER), tables, derive=derive_copy)
+    assert content(tables.read(deliveries.CLEAN)) == content(tables.read("copy")) == rebuilt
+    assert content(tables.read(deliveries.CLEAN, 1)) == old
+
+
+def test_reports_follow_a_delivery_and_unchanged_months_keep_their_files(spark, scratch_dir):
+    later = LATER[1:]
+    tables = VersionedTables(spark, f"{scratch_dir}/tables")
+    deliveries.start_tables(lines_frame(spark, FIRST), tables, derive=deliveries.derive_reports)
+    deliveries.apply_delivery(lines_frame(spark, later), tables, derive=deliveries.derive_reports)
+    expected = jobs.publish_reports(lines_frame(spark, FIRST + later), f"{scratch_dir}/reports").collect()
+    for report in expected:
+        assert content(tables.read(report.report_name)) == content(spark.read.parquet(report.output_path)), report.report_name
+    folders = {r.year_month: r.folder for r in tables.folders(2) if r.name == deliveries.CLEAN}
+    assert {month: "version=1" in folder for month, folder in folders.items()} == {"2019-05": True, "2019-04": True, "2019-06": False}
+    changes = {(r.change, r.transaction_no) for r in tables.changes(deliveries.CLEAN, 1, 2).collect()}
+    assert changes == {("removed", "3"), ("added", "4")}
+    figures = {r.year_month: (float(r.revenue_before), float(r.revenue_after)) for r in deliveries.compare_figures(tables, 1, 2).collect()}
+    assert figures == {"2019-02": (4.0, 0.0), "2019-04": (5.0, 5.0), "2019-05": (20.0, 20.0), "2019-06": (0.0, 20.0)}
+
+
+def test_undated_lines_are_held_and_replace_dated_ones(spark, tables, scratch_dir):
+    undated = [line("1", None, "A", "Mug", "10.00", 2, "7"), line("9", None, "A", "Mug", "10.00", 2, "7")]
+    for delivery in (undated, LATER, undated):
+        deliveries.apply_delivery(lines_frame(spark, delivery), tables)
+    rebuilt = jobs.build_clean_table(lines_frame(spark, FIRST + undated + LATER), f"{scratch_dir}/all")
+    assert content(tables.read(deliveries.CLEAN)) == content(rebuilt)
+    assert tables.read(deliveries.HELD).where("transaction_date is null").count() == 2
 
 
 def test_streams_read_tables_of_one_and_many_files(spark, scratch_dir):
@@ -83,13 +135,13 @@ def test_a_file_without_a_column_or_with_another_type_is_named(spark, scratch_di
 
 
 def test_days_before_the_cutoff_are_emitted_once_later_lines_arrive(spark, scratch_dir):
-    deliveries = [
+    delivered = [
         [line("1", "2019-11-29", "A", "Mug", "10.00", 2, "7")],
         [line("2", "2019-12-10", "A", "Mug", "10.00", 1, "7")],
         [line("3", "2019-11-28", "A", "Mug", "10.00", 1, "7")],  # behind the watermark by now
         [line("4", "2019-12-12", "A", "Mug", "10.00", 1, "7")],
     ]
-    for delivery in deliveries:
+    for delivery in delivered:
         lines_frame(spark, delivery).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
         stream = streaming.lines_stream(spark, f"{scratch_dir}/landing")
         streaming.daily_revenue_watermarked(stream, f"{scratch_dir}/days", f"{scratch_dir}/state").awaitTermination()

@@ -8,8 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, quality
+from basketry.plans.deliveries import CLEAN
 from basketry.schema import CLEAN_COLUMNS, RAW_COLUMNS
-from basketry.sources.tables import read_clean_table, read_table_lines
+from basketry.sources.tables import read_table_lines
+from basketry.sources.versions import VersionedTables
 from basketry.streaming import lines as streaming
 from support import data_dir
 
@@ -27,9 +29,7 @@ def _deliveries(spark, parts=3):
 def test_clean_table_survives_restarts(spark, scratch_dir):
     raw, deliveries = _deliveries(spark)
     landing = os.path.join(scratch_dir, "landing")
-    tables = streaming.MaintainedTables(
-        survivors=os.path.join(scratch_dir, "survivors"), clean=os.path.join(scratch_dir, "clean")
-    )
+    tables = VersionedTables(spark, os.path.join(scratch_dir, "tables"))
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     for i, delivery in enumerate(deliveries):
         delivery.write.parquet(os.path.join(landing, f"delivery-{i}"))
@@ -37,9 +37,15 @@ def test_clean_table_survives_restarts(spark, scratch_dir):
         stream = streaming.lines_stream(spark, landing + "/*")
         streaming.maintain_clean_sales(stream, tables, checkpoint).awaitTermination()
     expected = _rows(cleaning.clean_sales(raw), CLEAN_COLUMNS)
-    assert _rows(read_clean_table(spark, tables.clean), CLEAN_COLUMNS) == expected
-    streaming.maintain_clean_sales(streaming.lines_stream(spark, landing + "/*"), tables, checkpoint).awaitTermination()
-    assert _rows(read_clean_table(spark, tables.clean), CLEAN_COLUMNS) == expected
+    assert _rows(tables.read(CLEAN), CLEAN_COLUMNS) == expected
+    # Neither a restart without lines nor repeated lines change a table, so no version is published.
+    version = tables.latest()
+    for repeats in (None, deliveries[0]):
+        if repeats is not None:
+            repeats.write.parquet(os.path.join(landing, "repeats"))
+        streaming.maintain_clean_sales(streaming.lines_stream(spark, landing + "/*"), tables, checkpoint).awaitTermination()
+        assert _rows(tables.read(CLEAN), CLEAN_COLUMNS) == expected
+        assert tables.latest() == version
 
 
 def test_cancellation_alerts_are_emitted_once(spark, scratch_dir):
