@@ -154,13 +154,15 @@ CHURN_INPUTS = [
 ]
 
 
-def customer_features(sales: DataFrame, as_of, window_days: int = 90) -> DataFrame:
-    """Purchase features of each identified customer from purchases on or before `as_of`.
+def customer_features(sales: DataFrame, as_of, window_days: int = 90, of=known_customers) -> DataFrame:
+    """Purchase features of each customer from purchases on or before `as_of`.
+
+    `of` chooses the customers' rows; by default those of identified ones.
 
     `recent_purchases` counts purchases in the `window_days` days up to `as_of`.
     """
     day = F.lit(as_of).cast("date")
-    purchases = known_customers(transaction_totals(sales)).filter(F.col("transaction_date") <= day)
+    purchases = of(transaction_totals(sales)).filter(F.col("transaction_date") <= day)
     per_customer = purchases.groupBy("customer_no").agg(
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_active_date"),
@@ -247,6 +249,41 @@ def churn_prediction(sales: DataFrame, horizon_days: int = 90, threshold: float
     )
 
 
+def customer_lifetime_value(sales: DataFrame, horizon_days: int = 90, min_observed_days: int = 90) -> DataFrame:
+    """Expected spend of each customer over the next year.
+
+    It is the customer's yearly number of purchases, times their average value,
+    times the chance that they come back within `horizon_days`. That chance is
+    learnt by `fit_churn_model` from identified customers, and estimated for
+    every customer with a number, also new ones and the placeholder account.
+    Where past purchases can't teach it, because all customers came back, none
+    did, or all are new, everyone gets the customers' average with one more
+    customer counted on each side.
+
+    A customer is observed from their first purchase on, but for at least
+    `min_observed_days`, so that new customers aren't overrated. The average
+    order value and the expected spend are NULL if all amounts are NULL.
+    """
+    sales = sales.select("transaction_no", "transaction_date", "customer_no", "amount").checkpoint()  # read for each date
+    last = sales.agg(F.max("transaction_date")).first()[0]
+    schema = "customer_no string, average_order_value double, purchases_per_year double, churn_probability double, expected_spend double"
+    if last is None:
+        return sales.sparkSession.createDataFrame([], schema)
+    training = churn_training_set(sales, horizon_days).checkpoint()
+    customers, churned = training.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    current = customer_features(sales, last, of=lambda df: df.where(F.col("customer_no").isNotNull()))
+    if 0 < churned < customers:
+        scored = fit_churn_model(training).transform(current)
+        churn = vector_to_array(F.col("_probability"))[1]
+    else:
+        scored, churn = current, F.lit((churned + 1) / (customers + 2))
+    value = F.col("monetary").cast("double") / F.col("frequency")
+    per_year = F.col("frequency") * 365 / F.greatest("tenure_days", F.lit(min_observed_days))
+    return scored.select(
+        "customer_no", value.alias("average_order_value"), per_year.alias("purchases_per_year"), churn.alias("churn_probability")
+    ).withColumn("expected_spend", (1 - F.col("churn_probability")) * F.col("purchases_per_year") * F.col("average_order_value"))
+
+
 # Collaborative recommendations.
 
 

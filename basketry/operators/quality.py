@@ -3,21 +3,22 @@
 Each audit is one scan with column expressions. The NULL audit turns the eight
 per-column checks into a single pass that emits one row per NULL column.
 Duplicate positions are numbered in the dedup order. Exact copies of a line
-are counted in a partial aggregate before any window, and a window over a key
-then runs over distinct line versions, never over raw copies. So a line
-delivered many times over costs one row until its copies are expanded again,
-and that expansion is split into bounded chunks spread over all tasks.
+are counted in a partial aggregate first, and positions are then counted over
+distinct line versions, never over raw copies. So a line delivered many times
+over costs one row until its copies are expanded again, and that expansion is
+split into bounded chunks spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import is_cancelled_any, is_cancelled_strict, lag_hours
 from basketry.functions.formatting import ratio
+from basketry.functions.ranking import sum_before
 from basketry.schema import (
     CANCEL_MARKER,
     DEDUP_KEYS,
@@ -102,16 +103,20 @@ def duplicate_rows(
     """Every line after the first of its key group, with its position (2, 3, ...)
     in the dedup order; NULL keys group like values.
 
-    Identical lines are first counted (a partial aggregate), the running count
-    is taken over distinct line versions per key, and each version is expanded
-    back to its copies with consecutive positions.
+    Only lines of keys that occur twice or more are ordered. Identical ones are
+    first counted (a partial aggregate), the running count is taken over distinct
+    line versions in ranges, so that a key with very many lines is spread over
+    tasks, and each version is expanded back to its copies with consecutive
+    positions.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    of_key = repeated.select(*[F.col(k).alias(f"_repeated_{k}") for k in keys])
+    lines = raw.join(of_key, [F.col(k).eqNullSafe(F.col(f"_repeated_{k}")) for k in keys], "left_semi")
+    versions = lines.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     tie_order = [F.col(c).asc_nulls_first() for c in order] + [
         F.col(c).asc_nulls_first() for c in raw.columns if c not in order and c not in keys
     ]
-    w = Window.partitionBy(*keys).orderBy(*tie_order).rowsBetween(Window.unboundedPreceding, -1)
-    placed = versions.withColumn("_first", F.coalesce(F.sum("_copies").over(w), F.lit(0)) + 1)
+    placed = sum_before(versions, keys, tie_order, "_copies", "_before").withColumn("_first", F.col("_before") + 1).drop("_before")
     repeats = placed.filter((F.col("_first") + F.col("_copies") - 1) >= 2)
     expanded = _expand(repeats, "_first", "_copies").filter(F.col("_position") >= 2)
     return expanded.select(*raw.columns, F.col("_position").cast("int").alias("duplicate_flag"))

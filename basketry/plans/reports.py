@@ -406,6 +406,11 @@ def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.churn_prediction(clean_lines(spark, tables_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected spend of each customer over the next year."""
+    return models.customer_lifetime_value(clean_lines(spark, tables_dir))
+
+
 def rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every identified customer's RFM values and cluster, with the cluster's size and means."""
     return models.rfm_clusters(clean_lines(spark, tables_dir))

@@ -10,13 +10,21 @@ can reach.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketry.functions.columns import year_month
 from basketry.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, PRODUCT_SCHEMA, RAW_SCHEMA
@@ -85,18 +93,51 @@ def read_lines(
     """
     if not validate and not name_map:
         return spark.read.schema(RAW_SCHEMA).parquet(path)
-    files = spark.read.schema(RAW_SCHEMA).parquet(path).inputFiles()
-    parts: dict[str, list[str]] = {}
-    for file in files:
-        one = spark.read.parquet(file)
+    schemas = _file_schemas(spark, path)
+    for columns, file, _ in schemas:
         try:
-            conform(one, RAW_SCHEMA, name_map)
+            conform(spark.createDataFrame([], columns), RAW_SCHEMA, name_map)
         except SchemaMismatch as problem:
             raise SchemaMismatch(f"{problem} in {file}") from None
-        parts.setdefault(one.schema.json(), []).append(file)
+    if len(schemas) < 2:
+        return conform(spark.read.schema(schemas[0][0]).parquet(path), RAW_SCHEMA, name_map) if schemas else spark.createDataFrame([], RAW_SCHEMA)
     # Files may name or type their columns differently, within what is accepted.
-    alike = [conform(spark.read.parquet(*group), RAW_SCHEMA, name_map) for group in parts.values()]
-    return reduce(DataFrame.union, alike) if alike else spark.createDataFrame([], RAW_SCHEMA)
+    return reduce(DataFrame.union, [conform(spark.read.schema(c).parquet(*files()), RAW_SCHEMA, name_map) for c, _, files in schemas])
+
+
+def _footer_columns(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The columns of each Parquet file as JSON, or NULL if only Spark can open the file or name its types."""
+    for batch in paths:
+        found = []
+        for path in batch["path"]:
+            try:
+                # Spark writes local paths with one slash.
+                store, file = FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+                with store.open_input_file(file) as source:
+                    found.append(from_arrow_schema(pq.read_schema(source)).json())
+            except (OSError, pa.ArrowException, PySparkTypeError):
+                found.append(None)
+        yield batch.assign(columns=found)
+
+
+def _file_schemas(spark: SparkSession, path: str) -> list[tuple[T.StructType, str, Callable[[], list[str]]]]:
+    """The different schemas of the Parquet files at `path`, each with one file and a way to list all of them.
+
+    Tasks read the footers, and one row for each schema reaches the caller. Files
+    in a store that only Spark can open are read by Spark one after another.
+    """
+    # Without its content, a binary file is only listed.
+    listed = spark.read.format("binaryFile").load(path).select("path")
+    known = listed.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_footer_columns, "path string, columns string")
+    result = []
+    for columns, file in known.groupBy("columns").agg(F.min("path")).collect():
+        same = known.where(F.col("columns").eqNullSafe(F.lit(columns)))
+        files = lambda same=same: [r.path for r in same.select("path").collect()]
+        if columns is not None:
+            result.append((T.StructType.fromJson(json.loads(columns)), file, files))
+            continue
+        result += [(spark.read.parquet(one).schema, one, lambda one=one: [one]) for one in files()]
+    return result
 
 
 def load_sales(spark: SparkSession, source: str, columns: Mapping[str, str] | None = None) -> DataFrame:

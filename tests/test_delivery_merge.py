@@ -134,6 +134,25 @@ def test_a_file_without_a_column_or_with_another_type_is_named(spark, scratch_di
             read_lines(spark, path)
 
 
+def test_footers_are_read_by_tasks_and_other_accepted_types_are_converted(spark, scratch_dir):
+    lines = lines_frame(spark, FIRST + LATER)
+
+    def jobs_to_read(name, files):
+        path = f"{scratch_dir}/{name}"
+        lines.repartition(files, "transaction_no", "transaction_date").write.parquet(path)
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            assert content(read_lines(spark, path)) == content(lines)
+        finally:
+            spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs_to_read("few", 1) == jobs_to_read("many", 40)
+    other = lines.withColumn("quantity", F.col("quantity").cast("short")).withColumnRenamed("price", "unit_price")
+    other.write.mode("append").parquet(f"{scratch_dir}/few")
+    assert content(read_lines(spark, f"{scratch_dir}/few", {"unit_price": "price"})) == sorted(content(lines) * 2)
+
+
 def test_days_before_the_cutoff_are_emitted_once_later_lines_arrive(spark, scratch_dir):
     delivered = [
         [line("1", "2019-11-29", "A", "Mug", "10.00", 2, "7")],

@@ -10,9 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, models
+from basketry.operators.cohorts import first_purchase_month
 from basketry.operators.rfm import rfm_metrics
 from basketry.sources.tables import read_table_lines
-from support import data_dir
+from support import data_dir, line, lines_frame
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +101,44 @@ def test_churn_features_match_rfm_and_probabilities_are_valid(sales):
     assert (report["predicted_churn"] == (report["churn_probability"] >= 0.5)).all()
 
 
+def test_lifetime_values_follow_from_every_customers_purchases(sales):
+    report = {r.customer_no: r for r in models.customer_lifetime_value(sales).collect()}
+    rows = {r.customer_no: r for r in rfm_metrics(sales).collect() if r.customer_no is not None}
+    assert report.keys() == rows.keys() and models.PLACEHOLDER_CUSTOMER in rows
+    first = {r.customer_no: r.first_purchase_date for r in first_purchase_month(sales).collect()}
+    as_of = max(r.last_active_date for r in rows.values())
+    for customer, r in report.items():
+        known = rows[customer]
+        per_year = known.frequency * 365 / max((as_of - first[customer]).days, 90)
+        assert r.purchases_per_year == pytest.approx(per_year)
+        assert 0 <= r.churn_probability <= 1
+        if known.monetary is None:
+            assert r.average_order_value is None and r.expected_spend is None
+        else:
+            value = float(known.monetary) / known.frequency
+            assert r.average_order_value == pytest.approx(value)
+            assert r.expected_spend == pytest.approx((1 - r.churn_probability) * per_year * value)
+    assert len({round(r.churn_probability, 6) for r in report.values()}) > 10
+
+
+def test_lifetime_values_where_nothing_can_be_learnt(spark):
+    day = lambda n: line(str(n), "2019-05-20", "A", "Mug", "10.00", 2, str(n))
+    new = models.customer_lifetime_value(cleaning.clean_sales(lines_frame(spark, [day(1), day(2)]))).collect()
+    assert [(r.average_order_value, r.churn_probability) for r in new] == [(20.0, 0.5)] * 2
+    assert models.customer_lifetime_value(cleaning.clean_sales(lines_frame(spark, []))).count() == 0
+
+
+def test_churn_probabilities_are_calibrated_on_held_out_customers(sales):
+    training = models.churn_training_set(sales).checkpoint()
+    held_out = models.in_hash_fraction("customer_no", 0.5, 3)
+    scored = models.fit_churn_model(training.where(~held_out)).transform(training.where(held_out))
+    rows = sorted((float(r._probability[1]), r.label) for r in scored.select("_probability", "label").collect())
+    half = len(rows) // 2
+    for part in (rows[:half], rows[half:]):
+        predicted, actual = (sum(x) / len(part) for x in zip(*part))
+        assert abs(predicted - actual) < 0.15, (predicted, actual, len(part))
+
+
 def test_churn_model_beats_chance_on_held_out_customers(sales):
     training = models.churn_training_set(sales)
     labels = training.groupBy("label").count().collect()
