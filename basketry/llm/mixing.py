@@ -103,7 +103,7 @@ def mix_sources(
     own = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
     counted = estimate_tokens(F.col("text")) if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long")
     rows = docs.select(
-        *columns,
+        F.struct(*columns).alias("row"),
         counted.alias("n_tokens"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
         own.alias("_key"),
@@ -143,5 +143,5 @@ def mix_sources(
         .withColumn("pass", F.explode(copies))
         .withColumn("block", F.least(F.floor(progress * n_blocks), F.lit(n_blocks - 1)).cast("long"))
         .withColumn("block_order", F.xxhash64("_key", "pass", F.lit("block")))
-        .select(*columns, "n_tokens", "pass", "block", "block_order")
+        .select("row.*", "n_tokens", "pass", "block", "block_order")
     )

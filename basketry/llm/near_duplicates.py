@@ -7,14 +7,16 @@ similarity of 0.75 or more. The steps:
 2. A signature of `SIGNATURE` min-hashes is taken of each set. Each of
    `COORDINATES` coordinates combines `COMBINED` of them, and a class is posted
    under every coordinate-value pair. Of a million pairs of sets at exactly
-   0.75, about 24 share none, and step 5 drops about 6; more alike sets are
+   0.75, about 24 share none, and step 6 drops about 6; more alike sets are
    missed less often.
 3. Each posting list is first joined with its most typical member only (a
    prefix of one), which links the bulk of a group of copies at linear cost.
-4. Then the members of joined lists that are still in different components are
-   compared, in blocks of bounded size. Pairs inside a component are skipped,
-   as they can't change it.
-5. Pairs whose signatures match too little are dropped; the others are
+4. In lists whose members are still in different components, sketches of the
+   signatures are compared, in blocks of bounded size. A sketch has 64 bytes, so
+   pages that share a template but little else cost next to nothing here.
+5. Only classes with a close sketch in another component go on. Their full sets
+   are compared in blocks, until a link joins the two components.
+6. Pairs whose signatures match too little are dropped; the others are
    confirmed on the full sets.
 """
 
@@ -40,6 +42,8 @@ COMBINED = 5
 MIN_MATCHES = 74
 #: Classes of a group that are compared with as many others in one task.
 BLOCK = 512
+#: Members of a posting list whose sketches are compared with as many others in one task.
+LIST_BLOCK = 4096
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _CHOSEN = np.array([_RANDOM.choice(SIGNATURE, COMBINED, replace=False) for _ in range(COORDINATES)])
@@ -132,6 +136,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(linked)
 
 
+def _shared_minima(sketches: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Min-hashes that each of some sketches has in common with another, up to chance matches."""
+    differ = sketches ^ other
+    differ |= differ >> np.uint64(1)
+    differ |= differ >> np.uint64(2)
+    return SIGNATURE - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
+
+
 def _compare_blocks(table: pa.Table) -> pa.Table:
     """Links between different components, among the classes of two blocks or within one.
 
@@ -141,13 +153,10 @@ def _compare_blocks(table: pa.Table) -> pa.Table:
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
     sketch = np.array(table.column("sketch").to_pylist(), np.int64).view(np.uint64)
     i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-    ones, found, joined = np.uint64(0x1111111111111111), [], set()
+    found, joined = [], set()
     for x in np.flatnonzero(block == i):
         y = np.flatnonzero((block == j) & (component != component[x]) & ((node > node[x]) if i == j else True))
-        differ = sketch[y] ^ sketch[x]
-        differ |= differ >> np.uint64(1)
-        differ |= differ >> np.uint64(2)
-        for k in y[SIGNATURE - np.bitwise_count(differ & ones).sum(axis=1) >= MIN_MATCHES]:
+        for k in y[_shared_minima(sketch[y], sketch[x]) >= MIN_MATCHES]:
             pair = (min(component[x], component[k]), max(component[x], component[k]))
             if pair not in joined and _linked(sets[x], sets[k]):
                 joined.add(pair)
@@ -156,6 +165,37 @@ def _compare_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _near_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the members of each row, the other components in which a sketch is close to their own."""
+    for batch in batches:
+        found = []
+        for row in range(batch.num_rows):
+            i, j = (batch.column(c)[row].as_py() for c in ("i", "j"))
+            node, component, block, sketch = batch.column("members")[row].values.flatten()
+            node, component, block = (c.to_numpy() for c in (node, component, block))
+            sketch = sketch.flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+            left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+            for x in left:
+                y = right[component[right] != component[x]]
+                y = y[_shared_minima(sketch[y], sketch[x]) >= MIN_MATCHES]
+                if len(y):
+                    others = np.unique(component[y])
+                    found.append(np.stack([np.full(len(others), node[x]), np.full(len(others), component[x]), others]))
+                    found.append(np.stack([node[y], component[y], np.full(len(y), component[x])]))
+        columns = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        yield pa.record_batch([pa.array(c) for c in columns], ["node", "component", "other"])
+
+
+def _in_block_pairs(rows: DataFrame, size: Column, most: int, *columns: str) -> DataFrame:
+    """`rows` of groups of the given `size` with their `block` of `most` rows on average, once for
+    each pair of blocks i <= j of the group that the block is in."""
+    n_blocks = F.ceil(size / most).cast("long")
+    each = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("another")
+    return rows.select(*columns, F.pmod("node", n_blocks).alias("block"), each).withColumns(
+        {"i": F.least("block", "another"), "j": F.greatest("block", "another")}
+    ).drop("another")
+
+
 def _matches(one: str, other: str) -> Column:
     """Min-hashes that two sketches have in common, up to chance matches of one in sixteen."""
     total = F.lit(SIGNATURE)
@@ -207,17 +247,25 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     first_links = confirmed(close).checkpoint()
     labels = connected_components(first_links)
 
-    # Classes that lists hold together, where they are still in different components.
-    groups = connected_components(to_centre).withColumnRenamed("component", "group")
-    placed = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
-    n_blocks = F.ceil(F.col("size") / BLOCK).cast("long")
-    block = F.pmod("node", "n_blocks")
-    unsettled = (
-        placed.join(split.where("x < y").select("group", n_blocks.alias("n_blocks")), "group")
-        .join(sketches, "node").join(sets, "node")
-        .select("group", "node", "component", "sketch", "shingles", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
-        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    # Lists whose members are still in different components.
+    placed = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("coordinate", "value").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    open_lists = placed.join(split.where("x < y").select("coordinate", "value", "size"), ["coordinate", "value"]).join(sketches, "node")
+    near = (
+        _in_block_pairs(open_lists, F.col("size"), LIST_BLOCK, "coordinate", "value", "node", "component", "sketch")
+        .groupBy("coordinate", "value", "i", "j")
+        .agg(F.collect_list(F.struct("node", "component", "block", "sketch")).alias("members"))
+        .select("i", "j", "members")
+        .mapInArrow(_near_components, "node long, component long, other long")
+        .distinct()
+        .checkpoint()
+    )
+    # Components that sketches bring together, and their classes that are close to another one.
+    together = connected_components(near.select(F.col("component").alias("a"), F.col("other").alias("b")))
+    close = near.select("node", "component").distinct().join(together.select(F.col("node").alias("component"), F.col("component").alias("group")), "component")
+    sizes = close.groupBy("group").agg(F.count("*").alias("size"))
+    unsettled = _in_block_pairs(
+        close.join(sizes, "group").join(sketches, "node").join(sets, "node"), F.col("size"), BLOCK, "group", "node", "component", "sketch", "shingles"
     )
     across = unsettled.groupBy("group", "i", "j").applyInArrow(_compare_blocks, "a long, b long")
     links = first_links.union(across).checkpoint()
@@ -238,7 +286,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     and text one stays; in a group without any id, one row of each text.
     """
     groups = group_near_duplicates(docs)
-    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id")
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(own_id, F.col("text_key").alias("_text_key")).distinct()
-    keyed = docs.withColumns({"_id": own_id, "_text_key": F.xxhash64("text")})
-    return keyed.join(chosen, ["_id", "_text_key"]).dropDuplicates(["_id", "_text_key"]).select(docs.columns)
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id")
+    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(own_id, "text_key").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), own_id, F.xxhash64("text").alias("text_key"))
+    return keyed.join(chosen, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select("row.*")

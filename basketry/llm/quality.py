@@ -168,15 +168,18 @@ def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     the text passes the base rules and keeps at least half of its characters.
     Repeated rows get the same verdict each.
     """
-    keys = {"_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_text_key": F.md5("text")}
-    measured = measure_texts(docs.drop("removed_lines", "kept_share", "base_failed", "kept").withColumns(keys))
-    boilerplate = find_boilerplate(docs, host).withColumnsRenamed({"host": "_host", "text_key": "_text_key"})
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    measured = measure_texts(docs.drop("removed_lines", "kept_share", "base_failed", "kept"))
+    keyed = measured.select(
+        F.struct("*").alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.md5("text").alias("text_key")
+    )
+    failed = (F.col("row.n_words") < MIN_WORDS) | (100 * F.col("row.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("row.n_words"))
     share = F.coalesce("kept_share", F.lit(1.0))
-    return (
-        measured.join(boilerplate, ["_host", "_text_key"], "left")
-        .drop("_host", "_text_key")
-        .withColumns({"kept_share": share, "base_failed": failed, "kept": ~failed & (share >= MIN_KEPT_SHARE)})
+    return keyed.join(find_boilerplate(docs, host), ["host", "text_key"], "left").select(
+        "row.*",
+        "removed_lines",
+        share.alias("kept_share"),
+        failed.alias("base_failed"),
+        (~failed & (share >= MIN_KEPT_SHARE)).alias("kept"),
     )
 
 

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.columns import set_aside
 from basketry.llm.words import mix, text_slices
 
 LENGTH = 400
@@ -197,7 +198,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A NULL text counts as empty. A row that the table has twice counts as two
     texts, so its strings are repeated. Every occurrence of a string goes, the first too.
     """
-    kept = docs.drop("removed_spans", "n_removed", "kept_bytes")
+    added = ("removed_spans", "n_removed", "kept_bytes")
+    kept, bring_back = set_aside(docs, ["doc_id", "text"], added)
     keyed = kept.withColumn("row_key", F.xxhash64("doc_id", "text"))
     anchors = keyed.select("row_key", "text").mapInArrow(_anchors, "core long, context long, row_key long, place long")
     # One row for each context of a core, with one of the places where it stands.
@@ -232,4 +234,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     fields = "array<struct<start:bigint,end:bigint>>"
     schema = kept.select("*", F.lit(None).cast(fields).alias("removed_spans"), F.lit(0).cast("long").alias("n_removed"), F.lit(b"").alias("kept_bytes")).schema
-    return keyed.join(of_text, "row_key", "left").drop("row_key").mapInArrow(_cut, schema)
+    return bring_back(keyed.join(of_text, "row_key", "left").drop("row_key").mapInArrow(_cut, schema), *added)

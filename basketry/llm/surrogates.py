@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.columns import set_aside
+
 #: Kind of value and its pattern, tried where no letter or digit stands before; the first to match wins.
 PATTERNS = {
     "email": r"[0-9A-Za-z\p{L}\p{N}][0-9A-Za-z._%+\-\p{L}\p{N}]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -186,12 +188,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     with 0. Rows with equal texts get equal texts. The same key gives the same
     surrogates as long as no new value clashes with them.
     """
-    columns = [c for c in docs.columns if c != "n_replaced"]
+    packed, bring_back = set_aside(docs, ["text"], ["n_replaced"])
     may_have = reduce(lambda found, sign: found | F.col("text").contains(sign), _SIGNS, F.col("text").rlike("[0-9]"))
     has_any = F.coalesce(may_have & F.col("text").rlike(_EVERY), F.lit(False))
-    marked = docs.select(*columns, has_any.alias("_found"))
-    clean = marked.where("not _found").select(*columns, F.lit(0).alias("n_replaced"))
-    found = marked.where("_found").select(*columns)
+    marked = packed.withColumn("found", has_any)
+    clean = marked.where("not found").select("text", "others", F.lit(0).alias("n_replaced"))
+    found = marked.where("found").select("text", "others")
 
     texts = found.select("text").distinct().withColumn("text_key", F.sha2("text", 256)).checkpoint()
     parts = (
@@ -219,7 +221,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     n_replaced = F.size("matches") + F.aggregate("between", F.lit(0), lambda n, gap: n + gap["n"])
     changed = (
         texts.join(matches, "text_key").join(names, "text_key", "left").withColumn("between", between)
-        .select(F.col("text_key").alias("_key"), rebuilt.alias("_text"), n_replaced.alias("n_replaced"))
+        .select("text_key", rebuilt.alias("new_text"), n_replaced.alias("n_replaced"))
     )
-    rewritten = found.withColumn("_key", F.sha2("text", 256)).join(changed, "_key").withColumn("text", F.col("_text"))
-    return clean.union(rewritten.select(*columns, "n_replaced"))
+    rewritten = found.withColumn("text_key", F.sha2("text", 256)).join(changed, "text_key")
+    return bring_back(clean.union(rewritten.select("new_text", "others", "n_replaced")), "n_replaced")

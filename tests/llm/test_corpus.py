@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from basketry.llm import fingerprints, language_model, near_duplicates, repeats, surrogates
+from basketry.llm import fingerprints, language_model, mixing, near_duplicates, quality, repeats, surrogates
 
 SCHEMA = "doc_id long, text string, n_replaced string"
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -165,6 +165,47 @@ def test_surrogates_are_distinct_even_where_a_format_is_full(spark):
     assert len(set(drawn)) == 10 and not set(drawn) & set("0123456789")
 
 
+def test_pages_that_share_a_template_stay_apart_and_their_near_copies_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    draw = random.Random(5)
+    prose = lambda n: [f"w{draw.randrange(9000)}" for _ in range(n)]
+    template, found = prose(150), []
+    for _ in range(60):
+        page = template + prose(150)
+        # A chain of versions: each is alike enough to the next one only.
+        for _ in range(4):
+            found.append(page)
+            page = page[:-30] + prose(10) + page[-20:]
+    sets = [{tuple(p[i : i + 5]) for i in range(len(p) - 4)} for p in found]
+    group = list(range(len(found)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(found)], "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(df).collect()} == dict(enumerate(group))
+    assert len(set(group)) == 60
+
+
+def test_columns_of_the_caller_come_back_whatever_their_names(spark):
+    names = "_before _found _host _id _key _range _source _text _text_key block_of found group host id key new_text node others part row row_key runs text_key tokens value"
+    rows = [(i, PRIVATE[i % 4] + " and so on" * 9, f"s{i % 2}", *(f"{n}{i}" for n in names.split())) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names.split()])
+    for operation in (
+        near_duplicates.drop_near_duplicates,
+        repeats.remove_repeats,
+        quality.apply_quality_rules,
+        mixing.mix_sources,
+        lambda docs: surrogates.replace_personal_data(docs, "key"),
+    ):
+        found = operation(docs)
+        assert found.columns[: len(docs.columns)] == docs.columns
+        for r in found.collect():
+            assert [r[n] for n in names.split()] == [f"{n}{r.doc_id}" for n in names.split()]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operation in (
