@@ -75,24 +75,28 @@ def test_strings_of_frequent_cores_are_counted_alike(docs, monkeypatch):
     assert together == {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect()}
 
 
-def test_scores_equal_a_plain_count(docs, texts):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_a_plain_count(docs, texts, order):
     words = [words_of(t) for t in texts]
-    single, double = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
-    total = sum(single.values())
-    for row in language_model.score_documents(docs).collect():
+    ngrams = lambda own: Counter(tuple(own[i : i + n]) for n in range(1, order + 1) for i in range(len(own) - n + 1))
+    of_text = list(map(ngrams, words))
+    count, total = sum(of_text, Counter()), sum(map(len, words))
+    for row in language_model.score_documents(docs, order).collect():
         own = words[row.doc_id]
         if not own:
             assert row.score is None and row.n_words == 0
             continue
-        mine, pairs, score = Counter(own), Counter(zip(own, own[1:])), 0.0
-        for i, word in enumerate(own):
-            p = max(single[word] - mine[word], 0.5) / max(total - len(own), 1)
-            if i:
-                pair = (own[i - 1], word)
-                others = double[pair] - pairs[pair]
-                p = others / (single[own[i - 1]] - mine[own[i - 1]]) if others else language_model.BACKOFF * p
+        others = lambda ngram: count[ngram] - of_text[row.doc_id][ngram]
+        score = backed_off = 0
+        for i in range(len(own)):
+            p = max(others((own[i],)), 0.5) / max(total - len(own), 1)
+            for n in range(2, min(order, i + 1) + 1):
+                ngram = tuple(own[i - n + 1 : i + 1])
+                p = others(ngram) / others(ngram[:-1]) if others(ngram) else language_model.BACKOFF * p
             score += math.log10(p)
+            backed_off += i + 1 >= order and not others(tuple(own[i - order + 1 : i + 1]))
         assert row.score == pytest.approx(score / len(own), abs=1e-6)
+        assert row.n_backed_off == backed_off
 
 
 def test_edited_texts_and_their_fingerprints(docs, texts):
