@@ -1,10 +1,11 @@
 """Personal data and secrets replaced by keyed surrogates of the same kind.
 
-Patterns find e-mail and IP addresses, phone and account numbers, access
-tokens, and names that follow a form of address. Each distinct value gets one
-surrogate for the whole corpus, derived from a secret key: digits stay digits,
-letters stay letters of their script and case, and given names keep the gender
-that the form of address tells. So equal values stay equal (two texts about one
+Patterns find e-mail, IP and street addresses, phone, account and social
+security numbers, access tokens, and names that follow a form of address. Each
+distinct value gets one surrogate for the whole corpus, derived from a secret
+key: digits stay digits, letters stay letters of their script and case, and
+given names keep the gender that a form of address tells. A name is the same
+name after any form of address and in capitals. So equal values stay equal (two texts about one
 person still are) and different values stay different: surrogates that clash
 with each other or with a real value are drawn again. A name found after a form
 of address is replaced wherever else its text has it as a whole word.
@@ -22,12 +23,17 @@ from pyspark.sql import functions as F
 
 from basketry.llm.columns import set_aside
 
+#: Last words of street addresses that begin with a number.
+STREETS = ["Avenue", "Ave", "Boulevard", "Blvd", "Court", "Crescent", "Drive", "Lane", "Place", "Road", "Rd", "Square", "Street", "St", "Terrace", "Way"]
 #: Kind of value and its pattern, tried where no letter or digit stands before; the first to match wins.
 PATTERNS = {
     "email": r"[0-9A-Za-z\p{L}\p{N}][0-9A-Za-z._%+\-\p{L}\p{N}]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "token": r"(?:(?=\p{L}*\d)[0-9A-Fa-f]{32,}|(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\p{N})",
+    "ipv6": r"(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])",
+    "social": r"\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
+    "street": rf"\d{{1,5}} (?:\p{{Lu}}\p{{L}}+ ){{1,3}}(?:{'|'.join(STREETS)})(?![\p{{L}}\p{{N}}])",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\p{N})",
     "account": r"(?<!\.)\d(?:[ -]?\d){11,18}(?![\p{L}\p{N}])",
 }
@@ -112,7 +118,7 @@ def _drawn(key: str) -> tuple[Column, Column]:
 
     def character(c: Column, i: Column) -> Column:
         hexadecimal = F.substr(F.lit("0123456789abcdef"), (draw(i, 16) + 1).cast("int"), F.lit(1))
-        is_hex = (F.col("kind") == "token") & F.col("value").rlike("^[0-9A-Fa-f]+$")
+        is_hex = F.col("kind").isin("token", "ipv6") & F.col("value").rlike("^[0-9A-Fa-f:]+$") & (c != ":")
         upper = F.col("value") == F.upper("value")
         return (
             F.when(is_hex, F.when(upper, F.upper(hexadecimal)).otherwise(hexadecimal))
@@ -121,11 +127,13 @@ def _drawn(key: str) -> tuple[Column, Column]:
             .otherwise(c)
         )
 
-    # What stays: a phone number's country, an account's country, an address's last label.
+    # What stays: a phone number's country, an account's country, the last label or word of an address.
     head = F.when(F.col("kind") == "phone", F.regexp_extract("value", r"^\+\d{1,3}(?=[ .(-])", 0)).when(
         F.col("kind") == "iban", F.substr("value", F.lit(1), F.lit(2))
     ).otherwise("")
-    tail = F.when(F.col("kind") == "email", F.regexp_extract("value", r"\.[^.]+$", 0)).otherwise("")
+    tail = F.when(F.col("kind") == "email", F.regexp_extract("value", r"\.[^.]+$", 0)).when(
+        F.col("kind") == "street", F.regexp_extract("value", " [^ ]+$", 0)
+    ).otherwise("")
     middle = F.expr("substr(value, length(head) + 1, length(value) - length(head) - length(tail))")
     changed = F.array_join(F.transform(F.split(middle, ""), character), "")
     grown = F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("attempt") - GROW_FROM + 1)), lambda i: draw(i + 10_000, 10).cast("string")), "")
@@ -171,6 +179,27 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
         drawn = judged.withColumn("attempt", F.col("attempt") + F.col("clash").cast("int")).select(*drawn.columns)
 
 
+def _draw_for(parts: DataFrame, key: str) -> DataFrame:
+    """Add `surrogate` to `parts` (kind, value and others), the same one for all spellings of a name.
+
+    Spellings differ in capitals. A given name has the gender that any of its
+    forms of address tells, the first in alphabetical order if they disagree.
+    """
+    is_name = F.col("kind").startswith("given") | (F.col("kind") == "family")
+    sort = F.when(is_name, F.split("kind", " ")[0]).otherwise(F.col("kind")).alias("sort")
+    form = F.when(is_name, F.lower("value")).otherwise(F.col("value")).alias("form")
+    spelled = parts.select("*", sort, form)
+    told = F.min(F.when(F.col("kind") != "given any", F.col("kind")))
+    # Capitals come first in the order of texts, so the greatest spelling is not in capitals if another exists.
+    forms = spelled.groupBy("sort", "form").agg(F.coalesce(told, F.lit("given any")).alias("one_kind"), F.max("value").alias("one_value"))
+    forms = forms.checkpoint()
+    surrogates = draw_surrogates(forms.select(F.col("one_kind").alias("kind"), F.col("one_value").alias("value")), key)
+    of_form = forms.join(surrogates.withColumnsRenamed({"kind": "one_kind", "value": "one_value"}), ["one_kind", "one_value"])
+    in_capitals = is_name & (F.col("value") == F.upper("value"))
+    surrogate = F.when(in_capitals, F.upper("surrogate")).otherwise(F.col("surrogate"))
+    return spelled.join(of_form, ["sort", "form"]).select(*parts.columns, surrogate.alias("surrogate"))
+
+
 def _rename(gap: Column, names: Column) -> Column:
     """A text between matches with the known `names` (a map) replaced, and how many words that changed."""
     known = lambda word: F.coalesce(names[word], F.array_join(F.transform(F.split(word, "-"), lambda part: F.coalesce(names[part], part)), "-"))
@@ -201,12 +230,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .select("text_key", "place", F.posexplode(_pieces(F.col("match"))).alias("part", "piece"))
         .select("text_key", "place", "part", "piece.kind", "piece.value").checkpoint()
     )
-    surrogates = draw_surrogates(parts.where("kind is not null").select("kind", "value"), key)
-    drawn = parts.where("kind is not null").join(surrogates, ["kind", "value"])
+    drawn = _draw_for(parts.where("kind is not null"), key)
     replaced = drawn.select("text_key", "place", "part", F.col("surrogate").alias("value"))
     # A word that is the name of several people stands for the first of them.
     names = (
         drawn.where("kind = 'family' or kind like 'given%'")
+        .select("text_key", "place", "part", F.inline(F.array(F.struct("value", "surrogate"), F.struct(F.upper("value").alias("value"), F.upper("surrogate").alias("surrogate")))))
         .groupBy("text_key", "value").agg(F.min_by("surrogate", F.struct("place", "part")).alias("surrogate"))
         .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
     )

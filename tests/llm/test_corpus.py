@@ -151,6 +151,31 @@ def test_names_are_replaced_wherever_their_text_has_them(spark):
     assert found[2][0].startswith("John Smith is not known here") and found[2][1] == 1
 
 
+def test_one_name_keeps_one_surrogate_after_any_title_and_in_capitals(spark):
+    # Made-up people and numbers.
+    texts = ["Mr John Smith, Dr John Smith, Dr. JOHN SMITH.", "Prof John Smith. Then SMITH left.", "Frau MEIER und Herr Meier"]
+    rows = surrogates.replace_personal_data(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA), "key").collect()
+    found = {r.doc_id: r.text for r in rows}
+    given, family = re.match(r"Mr (\w+) (\w+),", found[0]).groups()
+    assert given in surrogates.GIVEN_NAMES["latin"]["male"] and family != "Smith"
+    assert found[0] == f"Mr {given} {family}, Dr {given} {family}, Dr. {given.upper()} {family.upper()}."
+    assert found[1] == f"Prof {given} {family}. Then {family.upper()} left."
+    assert re.fullmatch(r"Frau ([A-Z]{5}) und Herr (\w+)", found[2]).group(1) == found[2].split()[-1].upper()
+
+
+def test_addresses_and_social_security_numbers(spark):
+    # Made-up values, and others that only look alike.
+    text = "SSN 123-45-6789, 12 Elm Street, 2001:db8::ff00:42:8329, fe80::1 and 1:2:3:4:5:6:7:8."
+    clean = "At 12:30:45 std::vector, add::fee, 2019-12-01, 3 Wise Men and 12 elm street."
+    rows = surrogates.replace_personal_data(spark.createDataFrame([(0, text, None), (1, clean, None)], SCHEMA), "key").collect()
+    found = {r.doc_id: (r.text, r.n_replaced) for r in rows}
+    assert found[1] == (clean, 0)
+    h = "[0-9A-Fa-f]"
+    shape = rf"SSN (\d{{3}}-\d\d-\d{{4}}), (\d\d [A-Z][a-z]{{2}}) Street, ({h}{{4}}:{h}{{3}}::{h}{{4}}:{h}{{2}}:{h}{{4}}), ({h}{{4}}::{h}) and ({h}(?::{h}){{7}})\."
+    values = re.fullmatch(shape, found[0][0]).groups()
+    assert found[0][1] == 5 and not any(v in text for v in values)
+
+
 def test_given_names_stay_distinct_when_a_list_is_used_up(spark):
     people = {
         "given male": [*surrogates.GIVEN_NAMES["latin"]["male"], *(f"Name{chr(97 + i)}" for i in range(26)), "Пётр", "Νίκος"],
