@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from basketry.llm.queries import default_vocabulary
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
-#: Environment variable with the secret that surrogates are derived from.
+#: Environment variable with the secret that surrogates are derived from. Without it each run draws its own.
 KEY_VARIABLE = "SURROGATE_KEY"
 
 
@@ -31,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates."""
-    replaced = surrogates.replace_personal_data(docs, os.environ.get(KEY_VARIABLE, "unset"))
+    replaced = surrogates.replace_personal_data(docs, os.environ.get(KEY_VARIABLE) or secrets.token_hex(32))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
