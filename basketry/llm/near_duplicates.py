@@ -166,22 +166,29 @@ def _compare_blocks(table: pa.Table) -> pa.Table:
 
 
 def _near_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the members of each row, the other components in which a sketch is close to their own."""
+    """Members of each row with a close sketch in another component, one row for each.
+
+    `other` names the same component for all that close sketches bring together in the row.
+    """
     for batch in batches:
         found = []
         for row in range(batch.num_rows):
             i, j = (batch.column(c)[row].as_py() for c in ("i", "j"))
             node, component, block, sketch = batch.column("members")[row].values.flatten()
-            node, component, block = (c.to_numpy() for c in (node, component, block))
+            node, block = node.to_numpy(), block.to_numpy()
+            names, component = np.unique(component.to_numpy(), return_inverse=True)
             sketch = sketch.flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-            left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-            for x in left:
+            together, close = np.arange(len(names)), np.zeros(len(node), bool)
+            right = np.flatnonzero(block == j)
+            for x in np.flatnonzero(block == i):
                 y = right[component[right] != component[x]]
                 y = y[_shared_minima(sketch[y], sketch[x]) >= MIN_MATCHES]
                 if len(y):
-                    others = np.unique(component[y])
-                    found.append(np.stack([np.full(len(others), node[x]), np.full(len(others), component[x]), others]))
-                    found.append(np.stack([node[y], component[y], np.full(len(y), component[x])]))
+                    close[y] = close[x] = True
+                    met = np.unique(together[np.append(component[y], component[x])])
+                    if len(met) > 1:
+                        together[np.isin(together, met)] = met[0]
+            found.append(np.stack([node[close], names[component[close]], names[together[component[close]]]]))
         columns = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
         yield pa.record_batch([pa.array(c) for c in columns], ["node", "component", "other"])
 
