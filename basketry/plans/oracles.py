@@ -662,3 +662,53 @@ SELECT year_month, sum(old) AS previous_revenue, coalesce(sum(new) FILTER (NOT k
   coalesce(sum(new - old) FILTER (was AND is_now AND new < old), 0) AS contraction,
   coalesce(-sum(old) FILTER (was AND NOT is_now), 0) AS lost_revenue, sum(new) AS revenue
 FROM changes GROUP BY year_month"""
+
+PRODUCT_PRICE_HISTORY_SQL = _with(
+    CLEAN_SALES_CTE,
+    "l AS (SELECT * FROM clean WHERE product_no IS NOT NULL AND price IS NOT NULL)",
+    """usual AS (SELECT product_no, year_month, price AS usual_price FROM (
+    SELECT product_no, year_month, price, row_number() OVER (PARTITION BY product_no, year_month ORDER BY count(*) DESC, price DESC) AS place
+    FROM l GROUP BY product_no, year_month, price) WHERE place = 1)""",
+    """starts AS (SELECT *, lag(usual_price) OVER (PARTITION BY product_no ORDER BY year_month) AS previous_price FROM usual
+  QUALIFY previous_price IS DISTINCT FROM usual_price)""",
+    "periods AS (SELECT *, row_number() OVER (PARTITION BY product_no ORDER BY year_month) AS period_no FROM starts)",
+) + """
+SELECT l.product_no, period_no, usual_price, previous_price, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+  count(*) AS line_count, count(*) FILTER (WHERE price < usual_price) AS discounted_lines,
+  coalesce(sum((usual_price - price) * quantity) FILTER (WHERE price < usual_price), 0) AS discount_value
+FROM l ASOF JOIN periods p ON l.product_no = p.product_no AND l.year_month >= p.year_month
+GROUP BY l.product_no, period_no, usual_price, previous_price"""
+
+_ALL_LINES = f"(SELECT {RAW} FROM shop_lines UNION ALL SELECT {RAW} FROM shop_line_updates)"
+
+# The known lines are cleaned anew for each report date.
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH dates AS (SELECT CAST(unnest(generate_series(
+    (SELECT date_trunc('month', min(transaction_date)) FROM {_ALL_LINES}),
+    (SELECT date_trunc('month', max(loaded_at)::TIMESTAMP) + INTERVAL 1 MONTH FROM {_ALL_LINES}), INTERVAL 1 MONTH)) AS DATE) AS reported_on),
+first_lines AS (SELECT * FROM dates d JOIN {_ALL_LINES} l ON l.loaded_at::TIMESTAMP < d.reported_on AND quantity > 0
+  QUALIFY row_number() OVER (PARTITION BY reported_on, transaction_no, product_no, quantity
+    ORDER BY transaction_date NULLS FIRST, price NULLS FIRST, customer_no NULLS FIRST, country NULLS FIRST, product_name NULLS FIRST) = 1),
+figures AS (SELECT strftime(transaction_date, '%Y-%m') AS year_month, reported_on, coalesce(sum(price * quantity), 0) AS revenue
+  FROM first_lines WHERE transaction_date < DATE '2019-12-01' AND country = 'United Kingdom'
+    AND date_trunc('month', transaction_date) < reported_on GROUP BY ALL)
+SELECT f.year_month, f.reported_on, f.revenue, f.revenue - lag(f.revenue) OVER (PARTITION BY f.year_month ORDER BY f.reported_on) AS revenue_change,
+  CAST(f.revenue AS DOUBLE) / nullif(CAST(e.revenue AS DOUBLE), 0) AS completeness
+FROM figures f LEFT JOIN figures e ON e.year_month = f.year_month AND e.reported_on = (SELECT max(reported_on) FROM dates)"""
+
+REPAIR_MISSING_VALUES_SQL = """
+WITH found AS (SELECT l.*,
+    (SELECT min(o.transaction_date) FROM shop_lines o WHERE o.transaction_no = l.transaction_no HAVING count(DISTINCT o.transaction_date) = 1) AS d,
+    (SELECT min(o.customer_no) FROM shop_lines o WHERE o.transaction_no = l.transaction_no HAVING count(DISTINCT o.customer_no) = 1) AS c,
+    (SELECT min(o.country) FROM shop_lines o WHERE o.transaction_no = l.transaction_no HAVING count(DISTINCT o.country) = 1) AS k,
+    (SELECT min(p.product_no) FROM product_list p WHERE p.product_name = l.product_name HAVING count(*) = 1) AS p,
+    coalesce((SELECT min(p.product_name) FROM product_list p WHERE p.product_no = l.product_no),
+      (SELECT min(o.product_name) FROM shop_lines o WHERE o.product_no = l.product_no HAVING count(DISTINCT o.product_name) = 1)) AS n
+  FROM shop_lines l)
+SELECT transaction_no, coalesce(transaction_date, d) AS transaction_date, coalesce(product_no, p) AS product_no,
+  coalesce(product_name, n) AS product_name, price, quantity, coalesce(customer_no, c) AS customer_no, coalesce(country, k) AS country, loaded_at,
+  list_filter([CASE WHEN transaction_date IS NULL AND d IS NOT NULL THEN 'transaction_date' END,
+    CASE WHEN product_no IS NULL AND p IS NOT NULL THEN 'product_no' END, CASE WHEN product_name IS NULL AND n IS NOT NULL THEN 'product_name' END,
+    CASE WHEN customer_no IS NULL AND c IS NOT NULL THEN 'customer_no' END, CASE WHEN country IS NULL AND k IS NOT NULL THEN 'country' END],
+    lambda x: x IS NOT NULL) AS repaired_columns
+FROM found"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, basket, cleaning, cohorts, follow_up, markets, metrics, models, quality, returns, rfm, trends
+from basketry.operators import approx, basket, cleaning, cohorts, follow_up, markets, metrics, models, prices, quality, restatements, returns, rfm, trends
 from basketry.plans import deliveries, jobs
 from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_products, read_table_lines, table_path
 from basketry.sources.versions import VersionedTables
@@ -491,3 +491,28 @@ def refresh_reports_after_delivery(spark: SparkSession, tables_dir: str) -> Data
     """Bring the clean sales and all standard reports up to date with a later delivery, and compare each month's figures."""
     tables, first, latest = _two_deliveries(spark, tables_dir, "refreshed_reports", deliveries.derive_reports)
     return deliveries.compare_figures(tables, first, latest)
+
+
+def sales_net_of_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean sales with the units that later cancellations took from them, and read them back."""
+    return jobs.write_net_sales(raw_lines(spark, tables_dir), output_path(spark, "net_sales", tables_dir))
+
+
+def repair_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw lines with missing values filled, and a report of what was filled, and read the lines back."""
+    base = output_path(spark, "repaired_lines", tables_dir)
+    return jobs.repair_lines(raw_lines(spark, tables_dir), read_products(spark, tables_dir), f"{base}/lines", f"{base}/report")
+
+
+# Late lines and prices over time.
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as reported on the first day of every later month, over all deliveries."""
+    updates = read_table_lines(spark, tables_dir, LINE_UPDATES)
+    return restatements.revenue_restatements(raw_lines(spark, tables_dir).unionByName(updates))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each product's usual price stayed the same, with the discounts given."""
+    return prices.product_price_history(clean_lines(spark, tables_dir))
