@@ -85,6 +85,12 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention_weekly(sales: DataFrame) -> DataFrame:
+    """The retention report by week: cohorts by the week of first purchase, weeks named by their Monday."""
+    weeks = sales.withColumn("year_month", F.trunc("transaction_date", "week"))
+    return cohort_retention(weeks).withColumnsRenamed({"opening_period": "opening_week", "retention_month": "retention_week"})
+
+
 def cohort_revenue(sales: DataFrame) -> DataFrame:
     """Revenue of each cohort in each month, in total and per cohort customer."""
     months = _cohort_months(sales)

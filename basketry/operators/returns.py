@@ -1,4 +1,4 @@
-"""Which sale each cancellation reverses.
+"""Returned and cancelled lines: how much each customer returns, and which sale each cancellation reverses.
 
 A cancellation names no sale, so the best fitting one is looked up: same
 customer and product, dated no later, and with enough units. Listing all sales
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import is_cancelled_any, is_cancelled_strict
+from basketry.functions.formatting import ratio
+from basketry.schema import MONEY
 
 MATCH_COLUMNS = (
     "transaction_no",
@@ -99,3 +101,36 @@ def match_cancellations_to_sales(lines: DataFrame) -> DataFrame:
             "days_to_cancellation": F.datediff("transaction_date", "sale.day"),
         }
     ).select(*MATCH_COLUMNS)
+
+
+def returns_by_customer(lines: DataFrame) -> DataFrame:
+    """Number and value of each customer's purchases and returns among deduplicated `lines`.
+
+    Lines with the cancellation marker or without a positive quantity are
+    returns, also where the table lacks the purchase. Lines without customer,
+    price or quantity are left out. `returns_outweigh` marks customers who
+    returned more than they bought.
+    """
+    returned = is_cancelled_any()
+    value = F.col("price") * F.abs(F.col("quantity").cast("long"))
+    total = lambda of: F.coalesce(F.sum(F.when(of, value)), F.lit(0)).cast(MONEY)
+    customers = (
+        lines.dropna(subset=["customer_no", "price", "quantity"])
+        .groupBy("customer_no")
+        .agg(
+            F.count_if(~returned).alias("purchase_lines"),
+            F.count_if(returned).alias("return_lines"),
+            total(~returned).alias("purchased_value"),
+            total(returned).alias("returned_value"),
+        )
+    )
+    return customers.select(
+        "customer_no",
+        "purchase_lines",
+        "return_lines",
+        ratio("return_lines", F.col("purchase_lines") + F.col("return_lines")).alias("return_line_share"),
+        "purchased_value",
+        "returned_value",
+        ratio("returned_value", "purchased_value").alias("return_value_share"),
+        (F.col("returned_value") > F.col("purchased_value")).alias("returns_outweigh"),
+    )

@@ -212,6 +212,48 @@ def rfm_segment_sizes(segments: DataFrame) -> DataFrame:
     ).orderBy(F.col("customer_count").desc(), "rfm_segment")
 
 
+def _quintile(rank: Column) -> Column:
+    return F.when(rank >= 0.8, 5).when(rank >= 0.6, 4).when(rank >= 0.4, 3).when(rank >= 0.2, 2).otherwise(1)
+
+
+def rfm_quintile_scores(segments: DataFrame) -> DataFrame:
+    """Scores on five bands for each measure beside the segment's scores, with the size of each group.
+
+    `segments` is the result of `customer_segmentation`. Bands are cut by percent
+    rank, recent buyers highest; equal values get equal scores, so bands may
+    differ in size. Groups count known customers only.
+    """
+    segments = segments.checkpoint()  # one row per customer, read for the ranks, the groups and the result
+    others = F.greatest(segments.agg(F.count(F.lit(1))).scalar() - 1, F.lit(1))
+    ranked = count_before(segments, "recency", "less_recent", descending=True)
+    measures = {
+        "recency_quintile": F.col("less_recent").cast("double") / others.cast("double"),
+        "frequency_quintile": F.col("frequency_percent_rank"),
+        "monetary_quintile": F.col("monetary_percent_rank"),
+    }
+    scored = ranked.withColumns({name: _quintile(rank) for name, rank in measures.items()})
+    scored = scored.withColumn("quintile_code", F.concat(*(F.col(name).cast("string") for name in measures)))
+
+    # At most 125 quintile codes for each of the 36 codes of the segments.
+    codes = ["quintile_code", "rfm_code", "rfm_segment"]
+    sizes = scored.groupBy(*codes).agg(F.count("customer_no").alias("known"))
+    for code in codes:
+        sizes = sizes.withColumn(f"{code}_customers", F.sum("known").over(Window.partitionBy(code)))
+    return scored.join(F.broadcast(sizes), codes).select(
+        "customer_no",
+        *measures,
+        "quintile_code",
+        "quintile_code_customers",
+        "recency_score",
+        "frequency_score",
+        "monetary_score",
+        "rfm_code",
+        "rfm_code_customers",
+        "rfm_segment",
+        "rfm_segment_customers",
+    )
+
+
 def segment_migration(sales: DataFrame, snapshot: str = "2019-06-01") -> DataFrame:
     """Customers moving between segments from a snapshot to the end of the data.
 

@@ -712,3 +712,43 @@ SELECT transaction_no, coalesce(transaction_date, d) AS transaction_date, coales
     CASE WHEN customer_no IS NULL AND c IS NOT NULL THEN 'customer_no' END, CASE WHEN country IS NULL AND k IS NOT NULL THEN 'country' END],
     lambda x: x IS NOT NULL) AS repaired_columns
 FROM found"""
+
+RETURNS_BY_CUSTOMER_SQL = _with(
+    DEDUPLICATED_CTE,
+    """l AS (SELECT customer_no, price * abs(quantity::BIGINT) AS v, quantity <= 0 OR coalesce(transaction_no ILIKE '%C%', false) AS back
+  FROM dedup WHERE customer_no IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL)""",
+    """c AS (SELECT customer_no, count(*) FILTER (WHERE NOT back) AS purchase_lines, count(*) FILTER (WHERE back) AS return_lines,
+    coalesce(sum(v) FILTER (WHERE NOT back), 0) AS purchased_value, coalesce(sum(v) FILTER (WHERE back), 0) AS returned_value
+  FROM l GROUP BY customer_no)""",
+) + """
+SELECT customer_no, purchase_lines, return_lines, return_lines / (purchase_lines + return_lines) AS return_line_share,
+  purchased_value, returned_value, CAST(returned_value AS DOUBLE) / nullif(CAST(purchased_value AS DOUBLE), 0) AS return_value_share,
+  returned_value > purchased_value AS returns_outweigh
+FROM c"""
+
+COHORT_RETENTION_WEEKLY_SQL = _with(
+    CLEAN_SALES_CTE,
+    "w AS (SELECT DISTINCT customer_no, CAST(date_trunc('week', transaction_date) AS DATE) AS week FROM clean WHERE customer_no IS NOT NULL)",
+    "f AS (SELECT customer_no, min(week) AS opening_week FROM w GROUP BY customer_no)",
+    "s AS (SELECT opening_week, count(*) AS opening_customers FROM f GROUP BY opening_week)",
+    "r AS (SELECT opening_week, week AS retention_week, count(*) AS retained_customers FROM w JOIN f USING (customer_no) GROUP BY ALL)",
+) + f"""
+SELECT opening_week, retention_week, opening_customers, retained_customers, retained_customers / opening_customers AS retention_rate,
+  {_pct("retained_customers", "opening_customers")} AS retention_rate_text
+FROM r JOIN s USING (opening_week)"""
+
+_QUINTILE = "CASE WHEN {0} >= 0.8 THEN 5 WHEN {0} >= 0.6 THEN 4 WHEN {0} >= 0.4 THEN 3 WHEN {0} >= 0.2 THEN 2 ELSE 1 END"
+
+RFM_QUINTILE_SCORES_SQL = _with(
+    CLEAN_SALES_CTE,
+    f"seg AS ({_SEGMENTS})",
+    "ranked AS (SELECT *, percent_rank() OVER (ORDER BY recency DESC) AS recency_percent_rank FROM seg)",
+    f"""q AS (SELECT *, {_QUINTILE.format("recency_percent_rank")} AS recency_quintile,
+    {_QUINTILE.format("frequency_percent_rank")} AS frequency_quintile, {_QUINTILE.format("monetary_percent_rank")} AS monetary_quintile,
+    concat(recency_quintile, frequency_quintile, monetary_quintile) AS quintile_code FROM ranked)""",
+) + """
+SELECT customer_no, recency_quintile, frequency_quintile, monetary_quintile, quintile_code,
+  count(customer_no) OVER (PARTITION BY quintile_code) AS quintile_code_customers, recency_score, frequency_score, monetary_score,
+  rfm_code, count(customer_no) OVER (PARTITION BY rfm_code) AS rfm_code_customers,
+  rfm_segment, count(customer_no) OVER (PARTITION BY rfm_segment) AS rfm_segment_customers
+FROM q"""

@@ -516,3 +516,21 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which each product's usual price stayed the same, with the discounts given."""
     return prices.product_price_history(clean_lines(spark, tables_dir))
+
+
+# More views of customers.
+
+
+def returns_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and value of each customer's purchases and returns."""
+    return returns.returns_by_customer(deduplicate_lines(spark, tables_dir))
+
+
+def cohort_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each weekly cohort that is active in each later week."""
+    return cohorts.cohort_retention_weekly(clean_lines(spark, tables_dir))
+
+
+def rfm_quintile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores on five bands beside those on three, with the size of each group."""
+    return rfm.rfm_quintile_scores(rfm.customer_segmentation(clean_lines(spark, tables_dir)))
