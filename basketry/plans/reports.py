@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, basket, cleaning, cohorts, follow_up, markets, metrics, models, prices, quality, restatements, returns, rfm, trends
+from basketry.operators import approx, basket, cleaning, cohorts, follow_up, markets, metrics, models, prices, quality, restatements, returns, rfm, stock, trends
 from basketry.plans import deliveries, jobs
 from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_products, read_table_lines, table_path
 from basketry.sources.versions import VersionedTables
@@ -534,3 +534,8 @@ def cohort_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_quintile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM scores on five bands beside those on three, with the size of each group."""
     return rfm.rfm_quintile_scores(rfm.customer_segmentation(clean_lines(spark, tables_dir)))
+
+
+def product_stock_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product to stock, so that the next four weeks' sales are very likely covered."""
+    return stock.product_stock_forecast(clean_lines(spark, tables_dir))
