@@ -34,6 +34,8 @@ SCALE = 256
 #: Rows of a block, and anchors that meet it together, on average.
 BLOCK_ROWS = 8192
 GROUP_ANCHORS = 256
+#: Blocks of a task, on average, in very large tables.
+TASK_BLOCKS = 64
 #: Dimensions read before rows are dropped again.
 STEP = 8
 _LONG = (-(2**63), 2**63 - 1)
@@ -101,15 +103,22 @@ def _meet(anchors: DataFrame, rows: DataFrame, sizes: tuple[int, int], same_labe
     `anchors` and `rows` have id, label and vector; an anchor also has
     positives, an array of (id, score). `sizes` are their numbers of rows.
     """
-    groups, blocks = -(-sizes[0] // GROUP_ANCHORS), -(-sizes[1] // BLOCK_ROWS)
+    groups, blocks = -(-sizes[0] // GROUP_ANCHORS), max(-(-sizes[1] // BLOCK_ROWS), 1)
     number = lambda n: F.pmod(F.xxhash64("id"), F.lit(max(n, 1)))
+    # A few tasks for each core, as each passes on its best rows for every anchor; a task has a bounded number of blocks.
+    tasks = max(min(blocks, 4 * rows.sparkSession.sparkContext.defaultParallelism), blocks // TASK_BLOCKS)
     # Sets, so that repeated rows count once.
-    dealt = rows.groupBy(number(blocks).alias("block")).agg(F.collect_set(F.struct("id", "label", "vector")).alias("rows"))
+    dealt = (
+        rows.withColumn("block", number(blocks))
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .agg(F.collect_set(F.struct("id", "label", "vector")).alias("rows"))
+    )
     asked = anchors.groupBy(number(groups).alias("group")).agg(
         F.collect_set(F.struct("id", "label", "vector", "positives")).alias("anchors")
     )
-    each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(blocks, 1) - 1).cast("long")))
-    pairs = asked.select("anchors", each_block.alias("block")).join(dealt, "block").select("anchors", "rows")
+    # Anchors are not copied for each block: Spark sends them to the blocks once if they are few, and else pairs partitions.
+    pairs = dealt.crossJoin(asked).select("anchors", "rows")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -72,3 +72,11 @@ def test_tables_without_anchors_or_rows(spark):
     df = spark.createDataFrame(vectors(20, 5), SCHEMA)
     assert hard_negatives.mine_hard_negatives(df, F.lit(False)).count() == 0
     assert hard_negatives.mine_hard_negatives(df.where("false"), F.lit(True)).count() == 0
+
+
+def test_anchors_are_not_copied_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 20)
+    df = spark.createDataFrame(vectors(200, 5), SCHEMA)
+    mined = hard_negatives.mine_hard_negatives(df, F.col("vec_id") % 10 == 0)
+    assert "Generate" not in mined._jdf.queryExecution().optimizedPlan().toString()
+    assert mined.count() > 0
