@@ -13,7 +13,7 @@ from basketry.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from basketry.sources.tables import read_table_lines
 from basketry.sources.versions import VersionedTables
 from basketry.streaming import lines as streaming
-from support import data_dir
+from support import data_dir, line, lines_frame
 
 
 def _rows(df, columns):
@@ -59,3 +59,11 @@ def test_cancellation_alerts_are_emitted_once(spark, scratch_dir):
         streaming.cancellation_feed(streaming.lines_stream(spark, landing + "/*"), alerts, checkpoint).awaitTermination()
     got = spark.read.parquet(alerts)
     assert _rows(got, RAW_COLUMNS) == _rows(quality.cancelled_any(raw), RAW_COLUMNS)
+
+
+def test_changed_months_are_those_of_rows_that_differ(spark):
+    row = lambda no, day, price: line(no, day, "A", "Mug", price, 1, "1")
+    clean = lambda *rows: cleaning.clean_sales(lines_frame(spark, list(rows)))
+    old = clean(row("1", "2019-01-05", "2.00"), row("2", "2019-02-05", "2.00"), row("3", "2019-03-05", "2.00"), row(None, "2019-04-05", "2.00"))
+    new = clean(row("1", "2019-01-05", "2.00"), row("2", "2019-05-05", "2.00"), row("3", "2019-03-05", "3.00"), row(None, "2019-04-05", "2.00"), row("6", "2019-06-05", "2.00"))
+    assert sorted(streaming._changed_months(old, new)) == ["2019-02", "2019-03", "2019-05", "2019-06"]
