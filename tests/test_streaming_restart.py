@@ -67,3 +67,13 @@ def test_changed_months_are_those_of_rows_that_differ(spark):
     old = clean(row("1", "2019-01-05", "2.00"), row("2", "2019-02-05", "2.00"), row("3", "2019-03-05", "2.00"), row(None, "2019-04-05", "2.00"))
     new = clean(row("1", "2019-01-05", "2.00"), row("2", "2019-05-05", "2.00"), row("3", "2019-03-05", "3.00"), row(None, "2019-04-05", "2.00"), row("6", "2019-06-05", "2.00"))
     assert sorted(streaming._changed_months(old, new)) == ["2019-02", "2019-03", "2019-05", "2019-06"]
+
+
+def test_state_lies_on_disk_unless_the_session_names_a_store(spark, scratch_dir):
+    raw, _ = _deliveries(spark)
+    raw.write.parquet(os.path.join(scratch_dir, "landing", "all"))
+    tables = VersionedTables(spark, os.path.join(scratch_dir, "tables"))
+    query = streaming.maintain_clean_sales(streaming.lines_stream(spark, scratch_dir + "/landing/*"), tables, os.path.join(scratch_dir, "checkpoint"))
+    query.awaitTermination()
+    assert "rocksdbBytesCopied" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
