@@ -113,3 +113,10 @@ def test_basket_rules(sales):
     assert rules == [("A ---> B", 2, "66.67%", "2.33"), ("B ---> A", 2, "100.00%", "2.33")]
     lev = basket.cross_sell_recommendations(sales).first().leverage
     assert lev == pytest.approx(8 / 49)
+
+
+def test_lines_are_dealt_out_by_key_before_they_are_sorted(hand):
+    """Sorting before the shuffle would take as much memory as an input file unpacks to."""
+    plan = cleaning.deduplicate_lines(hand)._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(plan) == 2
+    assert "Sort" in plan[0] and "Sort" not in plan[1]
