@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from basketry.operators import cleaning, quality
+from basketry.operators import cleaning, quality, rfm
 from basketry.plans.deliveries import CLEAN
 from basketry.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from basketry.sources.tables import read_table_lines
@@ -77,3 +77,15 @@ def test_state_lies_on_disk_unless_the_session_names_a_store(spark, scratch_dir)
     query.awaitTermination()
     assert "rocksdbBytesCopied" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_customer_figures_follow_deliveries(spark, scratch_dir):
+    raw, deliveries = _deliveries(spark, parts=2)
+    tables = VersionedTables(spark, os.path.join(scratch_dir, "tables"))
+    for i, delivery in enumerate(deliveries):
+        delivery.write.parquet(os.path.join(scratch_dir, "landing", f"delivery-{i}"))
+        stream = streaming.lines_stream(spark, scratch_dir + "/landing/*")
+        streaming.maintain_clean_sales(stream, tables, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    columns = ["customer_no", "last_active_date", "recency", "frequency", "monetary"]
+    kept = streaming.customer_rfm(tables.read(streaming.CUSTOMER_MONTHS))
+    assert _rows(kept, columns) == _rows(rfm.rfm_metrics(cleaning.clean_sales(raw)), columns)
