@@ -37,7 +37,7 @@ def test_names_matter_only_where_they_are_returned(spark):
     assert sorted(map(str, nameless.collect())) == sorted(map(str, whole.drop("product_name").collect()))
 
 
-@pytest.mark.parametrize("report", [reports.pair_support, reports.customer_profile])
+@pytest.mark.parametrize("report", [reports.pair_support, reports.customer_profile, reports.match_cancellations_to_sales])
 def test_reports_shuffle_neither_names_nor_arrival_times(spark, hand, scratch_dir, shuffled, report):
     hand.write.parquet(f"{scratch_dir}/shop_lines.parquet")
     report(spark, scratch_dir)
