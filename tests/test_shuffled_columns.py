@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from basketry.operators import cleaning
-from basketry.plans import reports
+from basketry.plans import jobs, reports
 from basketry.schema import CLEAN_COLUMNS
 from support import line, lines_frame
 
@@ -42,3 +42,8 @@ def test_reports_shuffle_neither_names_nor_arrival_times(spark, hand, scratch_di
     hand.write.parquet(f"{scratch_dir}/shop_lines.parquet")
     report(spark, scratch_dir)
     assert shuffled and not any(columns & UNUSED for columns in shuffled)
+
+
+def test_net_sales_shuffle_neither_names_nor_arrival_times(hand, scratch_dir, shuffled):
+    jobs.write_net_sales(hand, f"{scratch_dir}/net")
+    assert shuffled and not any(columns & UNUSED for columns in shuffled)
