@@ -28,7 +28,8 @@ Derive = Callable[[Draft, list[str | None] | None], None]
 
 
 def _first_lines(raw: DataFrame) -> DataFrame:
-    return cleaning.deduplicate_lines(cleaning.drop_cancellations(raw)).select(
+    # The arrival time isn't kept, so it needn't be shuffled either.
+    return cleaning.deduplicate_lines(cleaning.drop_cancellations(raw).select(*SOURCE_COLUMNS)).select(
         *SOURCE_COLUMNS, year_month("transaction_date").alias("year_month")
     )
 
@@ -47,7 +48,7 @@ def start_tables(
     """Publish a version made from a first delivery alone; returns its number."""
     draft = tables.draft()
     draft.write_months(HELD, _first_lines(raw))
-    draft.write_months(CLEAN, _to_clean(draft.read(HELD), before, country))
+    draft.write_months(CLEAN, _to_clean(draft.read(HELD), before, country), None, True)
     if derive:
         derive(draft, None)
     return draft.publish()
@@ -88,7 +89,7 @@ def apply_delivery(
         draft.write_months(HELD, kept.unionByName(wins.select(*[F.col(f"new_{c}").alias(c) for c in held.columns])), months)
     finally:
         wins.unpersist()
-    draft.write_months(CLEAN, _to_clean(draft.read(HELD).where(touched), before, country), months)
+    draft.write_months(CLEAN, _to_clean(draft.read(HELD).where(touched), before, country), months, True)
     if derive:
         derive(draft, months)
     return draft.publish()

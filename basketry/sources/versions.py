@@ -115,14 +115,17 @@ class Draft:
         rows.write.mode("overwrite").parquet(f"{self.tables.root}/{folder}")
         self._replace(name, [(None, folder)], rows.schema, [])
 
-    def write_months(self, name: str, rows: DataFrame, months: Iterable[str | None] | None = None) -> None:
+    def write_months(self, name: str, rows: DataFrame, months: Iterable[str | None] | None = None, by_month: bool = False) -> None:
         """Replace the given months of a table by `rows`, which have no others, or all of its months.
 
         `rows` have a column year_month, which may be NULL. A month without rows is emptied.
+        Rows are gathered by month first, unless they come `by_month` already, as those
+        of another table of months do: each task then has few months, and writes few files.
         """
         folder = f"{name}/version={self.version}"
         path = f"{self.tables.root}/{folder}"
-        rows.hint("rebalance", F.col("year_month")).write.mode("overwrite").partitionBy("year_month").parquet(path)
+        gathered = rows if by_month else rows.hint("rebalance", F.col("year_month"))
+        gathered.write.mode("overwrite").partitionBy("year_month").parquet(path)
         # One row for each calendar month.
         written = [r[0] for r in self.tables.spark.read.schema(rows.schema).parquet(path).select("year_month").distinct().collect()]
         replaced = None if months is None else set(months)

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from basketry.operators import cleaning
-from basketry.plans import jobs, reports
-from basketry.schema import CLEAN_COLUMNS
+from basketry.plans import deliveries, jobs, reports
+from basketry.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
+from basketry.sources.versions import VersionedTables
 from support import line, lines_frame
 
 UNUSED = {"product_name", "loaded_at"}
@@ -47,3 +48,13 @@ def test_reports_shuffle_neither_names_nor_arrival_times(spark, hand, scratch_di
 def test_net_sales_shuffle_neither_names_nor_arrival_times(hand, scratch_dir, shuffled):
     jobs.write_net_sales(hand, f"{scratch_dir}/net")
     assert shuffled and not any(columns & UNUSED for columns in shuffled)
+
+
+def test_deliveries_gather_lines_by_month_once(spark, hand, scratch_dir, shuffled, monkeypatch):
+    gathered, hint = [], type(hand).hint
+    monkeypatch.setattr(type(hand), "hint", lambda self, *arguments: gathered.append(set(self.columns)) or hint(self, *arguments))
+    tables = VersionedTables(spark, f"{scratch_dir}/tables")
+    deliveries.start_tables(hand, tables)
+    deliveries.apply_delivery(lines_frame(spark, [line("201", "2019-01-09", "A", "Mug", "10.00", 2, "1")]), tables)
+    assert shuffled == [set(SOURCE_COLUMNS)] * 2
+    assert gathered == [{*SOURCE_COLUMNS, "year_month"}] * 2
