@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import weakref
 from collections import Counter
 
 import pytest
@@ -103,6 +104,22 @@ def test_tokens_equal_the_library(docs):
         assert row.decoded == (row.text or "") == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_worker_lets_go_of_the_strings_of_its_former_vocabulary(monkeypatch):
+    monkeypatch.setattr(bpe, "_workers", {})
+    vocabulary = queries.default_vocabulary()
+    former = bpe._of_worker("former", lambda: bpe.Encoder(vocabulary, {}))
+    left, former = weakref.ref(former), None
+    bpe._of_worker("next", lambda: bpe.Encoder(vocabulary, {}))
+    assert left() is None
+
+
+def test_decoding_keeps_the_other_columns_and_replaces_its_own(docs):
+    vocabulary = queries.default_vocabulary()
+    encoded = bpe.encode_documents(docs, vocabulary).withColumn("decoded", F.lit("old"))
+    rows = bpe.decode_documents(encoded, vocabulary).collect()
+    assert {(r.doc_id, r.text, r.decoded) for r in rows} == {(r.doc_id, r.text, r.text or "") for r in docs.collect()}
+
+
 def test_language_of_held_out_documents(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
