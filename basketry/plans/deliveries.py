@@ -38,6 +38,33 @@ def _to_clean(held: DataFrame, before: str | None, country: str | None) -> DataF
     return cleaning.enrich_sales(cleaning.restrict_scope(held.select(*SOURCE_COLUMNS), before, country))
 
 
+#: Bits in which the keys of a delivery are marked: 16 MB, whatever the delivery's size.
+_MARKS = 1 << 27
+
+
+def mark_delivered(lines: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Add `maybe_delivered`, which is false only for lines whose key no line of `delivery` has.
+
+    Keys are marked by hash in a bitmap that every task gets, so `lines` aren't
+    shuffled and stay in their order. A few other keys share a mark.
+    """
+    mark = F.pmod(F.xxhash64(*DEDUP_KEYS), F.lit(_MARKS)) + 1
+    marks = delivery.select(mark.alias("_mark")).groupBy(F.bitmap_bucket_number("_mark").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_mark")).alias("_bits")
+    )
+    place = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.expr("shiftright(_byte, _bit) & 1") == 1, F.lit(False))
+    found = lines.withColumn("_bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "_bucket", "left")
+    flagged = found.withColumns({"_byte": byte, "_bit": (place % 8).cast("int")}).withColumn("maybe_delivered", marked)
+    return flagged.select(*lines.columns, "maybe_delivered")
+
+
+def of_delivered_keys(lines: DataFrame, delivery: DataFrame) -> DataFrame:
+    """All `lines` with a key of `delivery`, the only ones that it can change, and few others."""
+    return mark_delivered(lines, delivery).where("maybe_delivered").drop("maybe_delivered")
+
+
 def start_tables(
     raw: DataFrame,
     tables: VersionedTables,
@@ -69,11 +96,13 @@ def apply_delivery(
     applied before, publishes nothing.
     """
     draft = tables.draft()
-    held = draft.read(HELD)
+    held = mark_delivered(draft.read(HELD), cleaning.drop_cancellations(delivery))
+    # Only these lines are shuffled to be compared; all others stay as they are.
+    possible = held.where("maybe_delivered").drop("maybe_delivered")
     order = lambda prefix: F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in DEDUP_ORDER])
     offered = _first_lines(delivery)
     new = offered.select(*[F.col(c).alias(f"new_{c}") for c in offered.columns])
-    old = held.select(*[F.col(c).alias(f"old_{c}") for c in held.columns], F.lit(True).alias("old"))
+    old = possible.select(*[F.col(c).alias(f"old_{c}") for c in possible.columns], F.lit(True).alias("old"))
     match = new.join(old, [F.col(f"new_{k}").eqNullSafe(F.col(f"old_{k}")) for k in DEDUP_KEYS], "left")
     # Structs are compared field by field with NULL first, as in the dedup order.
     wins = match.where(F.col("old").isNull() | (order("new_") < order("old_"))).persist()
@@ -85,8 +114,10 @@ def apply_delivery(
         touched = F.col("year_month").isin([m for m in months if m is not None])
         touched = touched | F.col("year_month").isNull() if None in months else touched
         keys = wins.select(*[F.col(f"new_{k}") for k in DEDUP_KEYS])
-        kept = held.where(touched).join(keys, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in DEDUP_KEYS], "left_anti")
-        draft.write_months(HELD, kept.unionByName(wins.select(*[F.col(f"new_{c}").alias(c) for c in held.columns])), months)
+        kept = possible.where(touched).join(keys, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in DEDUP_KEYS], "left_anti")
+        moved = kept.unionByName(wins.select(*[F.col(f"new_{c}").alias(c) for c in possible.columns]))
+        unmoved = held.where(touched & ~F.col("maybe_delivered")).drop("maybe_delivered")
+        draft.write_months(HELD, unmoved.unionByName(moved.hint("rebalance", F.col("year_month"))), months, True)
     finally:
         wins.unpersist()
     draft.write_months(CLEAN, _to_clean(draft.read(HELD).where(touched), before, country), months, True)

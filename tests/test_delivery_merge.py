@@ -113,6 +113,16 @@ def test_undated_lines_are_held_and_replace_dated_ones(spark, tables, scratch_di
     assert tables.read(deliveries.HELD).where("transaction_date is null").count() == 2
 
 
+def test_only_lines_with_a_delivered_key_are_shuffled_again(spark):
+    # Made-up lines; some keys have a NULL.
+    held = lines_frame(spark, [line(str(i), "2019-05-20", None if i % 5 == 0 else "A", "Mug", "10.00", 2, "7") for i in range(3000)])
+    delivery = held.where("transaction_no % 10 = 0")
+    found = deliveries.mark_delivered(held, delivery)
+    marked = {r.transaction_no for r in found.where("maybe_delivered").collect()}
+    assert found.count() == 3000 and {str(i) for i in range(0, 3000, 10)} <= marked and len(marked) < 320
+    assert "hashpartitioning(transaction_no" not in found._jdf.queryExecution().toString()
+
+
 def test_streams_read_tables_of_one_and_many_files(spark, scratch_dir):
     table = lines_frame(spark, FIRST + LATER + [line("C9", "2019-05-21", "A", "Mug", "10.00", -2, "7")] * 2)
     table.repartition(3).write.parquet(f"{scratch_dir}/many/shop_lines.parquet")
