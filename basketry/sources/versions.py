@@ -16,7 +16,7 @@ One job at a time may write a set of tables; any number may read it.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -65,11 +65,13 @@ class VersionedTables:
             raise ValueError(f"version {version} under {self.root} has no table {name!r}")
         return self._of_folders(name, rows)
 
-    def changes(self, name: str, old: int, new: int) -> DataFrame:
+    def changes(self, name: str, old: int, new: int, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Rows that one version of a table has and the other lacks, with `change` 'removed' or 'added'.
 
         Only the months that were written anew between the versions are read. A
         row that occurs several times appears as often as its number changed.
+        `among` may narrow each version to rows that can have changed, so that fewer
+        are compared; it must treat equal rows alike.
         """
         was, now = ([r for r in self.folders(v) if r.name == name] for v in (old, new))
         kept = {r.folder for r in was} & {r.folder for r in now}
@@ -77,6 +79,7 @@ class VersionedTables:
             self._of_folders(name, [r for r in rows if r.folder not in kept] or [Row(columns=rows[0].columns, folder=None)])
             for rows in (was, now)
         ]
+        sides = [among(side) for side in sides] if among else sides
         columns = sides[1].columns
         both = sides[0].withColumn("_sign", F.lit(-1)).unionByName(sides[1].withColumn("_sign", F.lit(1)))
         counted = both.groupBy(*columns).agg(F.sum("_sign").alias("_more")).where(F.col("_more") != 0)

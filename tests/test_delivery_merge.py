@@ -123,6 +123,19 @@ def test_only_lines_with_a_delivered_key_are_shuffled_again(spark):
     assert "hashpartitioning(transaction_no" not in found._jdf.queryExecution().toString()
 
 
+def test_changes_are_found_among_the_delivered_keys(spark, tables):
+    later = lines_frame(spark, LATER)
+    deliveries.apply_delivery(later, tables)
+    compared = []
+
+    def among(sales):
+        compared.append(deliveries.of_delivered_keys(sales, later))
+        return compared[-1]
+
+    assert content(tables.changes(deliveries.CLEAN, 1, 2, among)) == content(tables.changes(deliveries.CLEAN, 1, 2))
+    assert [{r.transaction_no for r in side.collect()} for side in compared] == [{"1", "3"}, {"1", "4"}]
+
+
 def test_streams_read_tables_of_one_and_many_files(spark, scratch_dir):
     table = lines_frame(spark, FIRST + LATER + [line("C9", "2019-05-21", "A", "Mug", "10.00", -2, "7")] * 2)
     table.repartition(3).write.parquet(f"{scratch_dir}/many/shop_lines.parquet")
