@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.plans import deliveries
-from basketry.schema import RAW_COLUMNS
+from basketry.schema import RAW_COLUMNS, RAW_SCHEMA
 from basketry.sources.tables import LINE_UPDATES, LINES, output_path, read_table_lines
 from basketry.sources.versions import VersionedTables
 from basketry.streaming import lines as streaming
@@ -27,7 +27,10 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str = LINES) -> Da
 def _maintain(spark: SparkSession, tables_dir: str, job: str) -> VersionedTables:
     base = output_path(spark, job, tables_dir)
     tables = VersionedTables(spark, f"{base}/tables")
-    streaming.maintain_clean_sales(_table_stream(spark, tables_dir), tables, f"{base}/checkpoint").awaitTermination()
+    stream = _table_stream(spark, tables_dir)
+    streaming.merge_deliveries(stream, tables, f"{base}/checkpoint", derive=streaming.derive_monthly).awaitTermination()
+    if not tables.latest():  # no file has arrived yet
+        deliveries.start_tables(spark.createDataFrame([], RAW_SCHEMA), tables, derive=streaming.derive_monthly)
     return tables
 
 

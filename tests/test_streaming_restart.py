@@ -8,9 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, quality, rfm
+from basketry.plans import streams
 from basketry.plans.deliveries import CLEAN
 from basketry.schema import CLEAN_COLUMNS, RAW_COLUMNS
-from basketry.sources.tables import read_table_lines
+from basketry.sources.tables import output_path, read_table_lines
 from basketry.sources.versions import VersionedTables
 from basketry.streaming import lines as streaming
 from support import data_dir, line, lines_frame
@@ -89,3 +90,16 @@ def test_customer_figures_follow_deliveries(spark, scratch_dir):
     columns = ["customer_no", "last_active_date", "recency", "frequency", "monetary"]
     kept = streaming.customer_rfm(tables.read(streaming.CUSTOMER_MONTHS))
     assert _rows(kept, columns) == _rows(rfm.rfm_metrics(cleaning.clean_sales(raw)), columns)
+
+
+def test_streamed_tables_are_merged_without_a_state_of_every_key(spark, scratch_dir):
+    raw, deliveries = _deliveries(spark, parts=2)
+    landing = f"{scratch_dir}/shop_lines.parquet"
+    os.makedirs(landing)
+    assert streams.streaming_customer_rfm(spark, scratch_dir).count() == 0
+    for delivery in deliveries:
+        delivery.write.mode("append").parquet(landing)
+        customers = streams.streaming_customer_rfm(spark, scratch_dir)
+    assert _rows(customers, customers.columns) == _rows(rfm.rfm_metrics(cleaning.clean_sales(raw)), customers.columns)
+    checkpoint = f"{output_path(spark, 'streaming_customer_rfm', scratch_dir)}/checkpoint"
+    assert os.path.exists(f"{checkpoint}/commits/1") and not os.path.exists(f"{checkpoint}/state")
