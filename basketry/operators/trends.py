@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import day_of_week
 from basketry.functions.formatting import percent_text, ratio
 from basketry.functions.ranking import count_before
-from basketry.operators.cleaning import deduplicate_lines, restrict_scope
+from basketry.operators.cleaning import drop_repeats, restrict_scope
 from basketry.schema import DEFAULT_BEFORE, DEFAULT_COUNTRY, MONEY
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -222,7 +222,7 @@ def net_revenue_by_month(
     """Gross sales, returns and net revenue per month over deduplicated raw lines
     in the reporting scope. Returns count in the month of their own date."""
     lines = (
-        raw.transform(deduplicate_lines)
+        raw.transform(drop_repeats)
         .transform(restrict_scope, before, country)
         .filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
         .withColumn("_value", F.col("price") * F.col("quantity"))
@@ -246,7 +246,7 @@ def net_revenue_by_month(
 
 def product_return_rates(raw: DataFrame) -> DataFrame:
     """Units sold and returned per product over deduplicated raw lines of all scopes."""
-    lines = raw.transform(deduplicate_lines).filter(
+    lines = raw.transform(drop_repeats).filter(
         F.col("product_no").isNotNull() & F.col("quantity").isNotNull()
     )
     products = lines.groupBy("product_no").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import year_month
+from basketry.functions.marks import mark_keys
 from basketry.operators import cleaning, rfm
 from basketry.plans.jobs import STANDARD_REPORTS
 from basketry.schema import DEDUP_KEYS, DEDUP_ORDER, DEFAULT_BEFORE, DEFAULT_COUNTRY, MONEY, SOURCE_COLUMNS
@@ -29,7 +30,7 @@ Derive = Callable[[Draft, list[str | None] | None], None]
 
 def _first_lines(raw: DataFrame) -> DataFrame:
     # The arrival time isn't kept, so it needn't be shuffled either.
-    return cleaning.deduplicate_lines(cleaning.drop_cancellations(raw).select(*SOURCE_COLUMNS)).select(
+    return cleaning.drop_repeats(cleaning.drop_cancellations(raw).select(*SOURCE_COLUMNS)).select(
         *SOURCE_COLUMNS, year_month("transaction_date").alias("year_month")
     )
 
@@ -38,26 +39,12 @@ def _to_clean(held: DataFrame, before: str | None, country: str | None) -> DataF
     return cleaning.enrich_sales(cleaning.restrict_scope(held.select(*SOURCE_COLUMNS), before, country))
 
 
-#: Bits in which the keys of a delivery are marked: 16 MB, whatever the delivery's size.
-_MARKS = 1 << 27
-
-
 def mark_delivered(lines: DataFrame, delivery: DataFrame) -> DataFrame:
     """Add `maybe_delivered`, which is false only for lines whose key no line of `delivery` has.
 
-    Keys are marked by hash in a bitmap that every task gets, so `lines` aren't
-    shuffled and stay in their order. A few other keys share a mark.
+    `lines` aren't shuffled and stay in their order.
     """
-    mark = F.pmod(F.xxhash64(*DEDUP_KEYS), F.lit(_MARKS)) + 1
-    marks = delivery.select(mark.alias("_mark")).groupBy(F.bitmap_bucket_number("_mark").alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_mark")).alias("_bits")
-    )
-    place = F.bitmap_bit_position(mark)
-    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.expr("shiftright(_byte, _bit) & 1") == 1, F.lit(False))
-    found = lines.withColumn("_bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "_bucket", "left")
-    flagged = found.withColumns({"_byte": byte, "_bit": (place % 8).cast("int")}).withColumn("maybe_delivered", marked)
-    return flagged.select(*lines.columns, "maybe_delivered")
+    return mark_keys(lines, DEDUP_KEYS, delivery.select(F.xxhash64(*DEDUP_KEYS)), "maybe_delivered")
 
 
 def of_delivered_keys(lines: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -58,3 +58,15 @@ def test_deliveries_gather_lines_by_month_once(spark, hand, scratch_dir, shuffle
     deliveries.apply_delivery(lines_frame(spark, [line("201", "2019-01-09", "A", "Mug", "10.00", 2, "1")]), tables)
     assert shuffled == [set(SOURCE_COLUMNS)] * 2
     assert gathered == [{*SOURCE_COLUMNS, "year_month"}] * 2
+
+
+def test_only_lines_that_may_repeat_are_dealt_out_by_key(spark, monkeypatch):
+    # Made-up lines: every tenth is repeated with a later date and a lower price, and some keys have a NULL.
+    rows = [line(str(i), "2019-05-20", None if i % 5 == 0 else "A", "Mug", "10.00", 2 if i % 3 else None, "7") for i in range(3000)]
+    rows += [line(str(i), "2019-05-21", None if i % 5 == 0 else "A", "Mug", "9.00", 2 if i % 3 else None, "7") for i in range(0, 3000, 10)]
+    raw = lines_frame(spark, rows)
+    expected, dealt_out, deduplicate = sorted(map(str, cleaning.deduplicate_lines(raw).collect())), [], cleaning.deduplicate_lines
+    monkeypatch.setattr(cleaning, "deduplicate_lines", lambda lines, *arguments: dealt_out.append(lines) or deduplicate(lines, *arguments))
+    assert sorted(map(str, cleaning.drop_repeats(raw).collect())) == expected and len(expected) == 3000
+    cleaning.clean_sales(raw)
+    assert 600 <= dealt_out[0].count() < 620 and dealt_out[1].count() < 620
