@@ -8,6 +8,7 @@ import re
 import weakref
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -113,6 +114,19 @@ def test_a_worker_lets_go_of_the_strings_of_its_former_vocabulary(monkeypatch):
     assert left() is None
 
 
+def test_workers_remember_no_strings_after_a_task(spark, docs):
+    vocabulary = queries.default_vocabulary()
+
+    def remembered(batches):
+        assert list(batches)
+        yield pa.record_batch({"id": [len(bpe._workers)]})
+
+    for add_column in (bpe.encode_documents, bpe.count_tokens):
+        assert add_column(docs, vocabulary).count() == docs.count()
+        add_column(docs, vocabulary).collect()
+        assert spark.range(0, 64, 1, 16).mapInArrow(remembered, "id long").where("id > 0").count() == 0
+
+
 def test_decoding_keeps_the_other_columns_and_replaces_its_own(docs):
     vocabulary = queries.default_vocabulary()
     encoded = bpe.encode_documents(docs, vocabulary).withColumn("decoded", F.lit("old"))
