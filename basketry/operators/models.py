@@ -414,7 +414,7 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """
     months = sales.filter(F.col("year_month").isNotNull()).groupBy("year_month").agg(
         F.sum("amount").alias("revenue")
-    )
+    ).checkpoint()  # a row for each month, read for the fit, its error and the report
     indexed = months.withColumn("_t", month_index("year_month").cast("double")).withColumn(
         "_y", F.col("revenue").cast("double")
     ).withColumn("_future", F.lit(False))

@@ -43,6 +43,12 @@ def test_forecast_reproduces_an_exact_line_across_a_year_end(spark):
     assert [r.upper_95 - r.lower_95 for r in rows] == pytest.approx([0.0] * 9, abs=1e-6)
 
 
+def test_forecast_sums_the_sales_once(spark, scratch_dir):
+    _monthly(spark, [100, 120, 110, 150], 2019, 8).write.parquet(f"{scratch_dir}/sales")
+    report = models.monthly_revenue_forecast(spark.read.parquet(f"{scratch_dir}/sales"))
+    assert report.count() == 7 and not report.inputFiles()
+
+
 def test_forecast_interval_widens_away_from_the_data(spark):
     sales = _monthly(spark, [100, 130, 90, 160, 120, 170, 140], 2019, 1)
     rows = models.monthly_revenue_forecast(sales, horizon=2).collect()
