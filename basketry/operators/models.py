@@ -382,7 +382,7 @@ def product_recommendations_collaborative(
     Similarity is learnt by implicit-feedback ALS on purchase counts; a
     recommendation's score is the predicted preference.
     """
-    counts = purchase_counts(sales)
+    counts = purchase_counts(sales).checkpoint()  # read for the customers, the products and the ratings
     customers = dense_ids(counts, "customer_no", "user_id")
     products = dense_ids(counts, "product_no", "item_id")
     ratings = (

@@ -196,6 +196,14 @@ def test_recommendations_equal_brute_force_top_k_unbought(spark, monkeypatch, bl
     assert got == {u: items for u, items in expected.items() if items}
 
 
+def test_purchases_are_counted_once_for_the_recommender(spark, hand, scratch_dir, monkeypatch):
+    cleaning.clean_sales(hand).write.parquet(f"{scratch_dir}/sales")
+    read, number = [], models.dense_ids
+    monkeypatch.setattr(models, "dense_ids", lambda keys, *names: read.append(keys.inputFiles()) or number(keys, *names))
+    models.product_recommendations_collaborative(spark.read.parquet(f"{scratch_dir}/sales"), max_iter=1)
+    assert read == [[], []]
+
+
 def test_collaborative_report_names_real_customers_and_unbought_products(sales):
     report = models.product_recommendations_collaborative(sales, k=5, max_iter=3)
     bought = models.purchase_counts(sales).select("customer_no", "product_no")
